@@ -1,0 +1,5 @@
+"""Reference SQL for DuckDB, used by the tests as an independent oracle."""
+
+
+def oracle_queries() -> dict[str, str]:
+    return {}

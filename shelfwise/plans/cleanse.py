@@ -65,14 +65,15 @@ def flat_states(raw_states: DataFrame) -> DataFrame:
     return flatten(raw_states)
 
 
-def clean_customers(raw_customers: DataFrame, raw_states: DataFrame) -> DataFrame:
+def clean_customers(raw_customers: DataFrame, states: DataFrame) -> DataFrame:
     """The cleaned register: one row per customer id, display name, state and region.
 
-    The state lookup is a fixed list of a country's states, so it is broadcast.
+    ``states`` is the flattened lookup (code, name, region_name), a fixed list
+    of the country's states, so it is broadcast.
     """
     kept = dedupe_by_key(raw_customers, ["customer_id"], [
         asc("customer_name"), asc("state"), asc("country"), asc("registered_at")])
-    states = flat_states(raw_states).select(
+    states = states.select(
         F.col("code").alias("_code"), F.col("name").alias("state_name"),
         F.col("region_name").alias("region"))
     cleaned = (kept

@@ -28,6 +28,10 @@ class Retail:
     def raw(self, name: str) -> DataFrame:
         return R.ingest_parquet(self.spark, self.raw_uri, name)
 
+    @cached_property
+    def states(self) -> DataFrame:
+        return cleanse.flat_states(self.raw(R.RAW_STATES))
+
     # cleaned tables
     @cached_property
     def catalog(self) -> DataFrame:
@@ -39,7 +43,7 @@ class Retail:
 
     @cached_property
     def customers(self) -> DataFrame:
-        return cleanse.clean_customers(self.raw(R.RAW_CUSTOMERS), self.raw(R.RAW_STATES))
+        return cleanse.clean_customers(self.raw(R.RAW_CUSTOMERS), self.states)
 
     @cached_property
     def quotes(self) -> DataFrame:
