@@ -12,7 +12,8 @@ from ..config import WEEKDAYS
 
 def weekday_name(weekday_num: Column, names: Sequence[str] = WEEKDAYS) -> Column:
     """Locale-independent weekday name for a Spark weekday number (1 = Sunday)."""
-    return F.element_at(F.array(*[F.lit(n) for n in names]), weekday_num)
+    name = F.element_at(F.array(*[F.lit(n) for n in names]), weekday_num)
+    return F.when(weekday_num.isNotNull(), name)
 
 
 def calendar_attributes(df: DataFrame, ts: str = "sold_at", date_col: str = "sale_date",
