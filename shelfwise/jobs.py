@@ -17,6 +17,9 @@ from .plans import audits, cleanse, dashboards, marts, quality, reports
 from .plans import refresh as refresh_plan
 from .plans.model import Retail
 from .sources import raw as R
+from .streaming import hourly as hourly_stream
+from .streaming import upsert as upsert_stream
+from .streaming.state import source_key
 from .sources.lake import CLEAN, apply_contract, clustered
 
 
@@ -358,3 +361,47 @@ def approx_customer_reach_by_category(spark: SparkSession, raw_dir: str) -> Data
     return audits.approx_customer_reach_by_category(_model(spark, raw_dir).sales_detail)
 
 
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_root(spark: SparkSession, raw_dir: str, name: str) -> str:
+    lake = refresh_plan.default_lake(spark)
+    source = R.landed_path(raw_dir, R.RAW_SALES)
+    return f"{lake.root}/{lake.environment}/stream/{name}/{source_key(source)}"
+
+
+def _sales_stream(m: Retail) -> DataFrame:
+    """Landed sale files read as a stream (here the folder's raw_sales file)."""
+    return (m.spark.readStream.schema(m.raw(R.RAW_SALES).schema)
+            .option("pathGlobFilter", f"{R.RAW_SALES}.parquet")
+            .parquet(m.raw_uri))
+
+
+def _products_at_start(m: Retail) -> DataFrame:
+    """The cleaned catalog as it is when the stream starts, materialized once."""
+    return m.catalog.select("product_id", "created_at").checkpoint(eager=True)
+
+
+def _await(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_sales_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Keep the cleaned sales table current from the sale records stream."""
+    m = _model(spark, raw_dir)
+    layout = upsert_stream.UpsertLayout(_stream_root(m.spark, raw_dir, "sales_upsert"))
+    _await(upsert_stream.start_upsert(m.spark, _sales_stream(m), _products_at_start(m), layout))
+    return upsert_stream.read_target(m.spark, layout)
+
+
+def stream_hourly_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Hourly totals per channel from the stream; final once the input is consumed."""
+    m = _model(spark, raw_dir)
+    layout = hourly_stream.HourlyLayout(_stream_root(m.spark, raw_dir, "hourly_sales"),
+                                        m.settings.lateness_hours)
+    _await(hourly_stream.start_hourly(m.spark, _sales_stream(m), _products_at_start(m), layout))
+    hourly_stream.emit_final_hours(m.spark, layout, hourly_stream.FLUSH_BATCH, flush=True)
+    return hourly_stream.read_output(m.spark, layout)

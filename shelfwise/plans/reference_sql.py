@@ -559,6 +559,19 @@ FROM quotes q LEFT JOIN catalog c ON q.product_id = c.product_id
 GROUP BY q.product_id HAVING count(DISTINCT q.competitor) < 4""",
     "shared_product_names": """
 SELECT product_name, count(*) AS products FROM products GROUP BY product_name HAVING count(*) > 1""",
+    "stream_sales_upsert": "SELECT * FROM sales",
+    "stream_hourly_sales": """
+SELECT date_trunc('hour', sold_at) AS hour_start, channel, count(*) AS sale_count,
+       CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(sum(CAST(quantity * CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(10,2)) AS DECIMAL(18,2)))
+         AS DECIMAL(18,2)) AS revenue
+FROM (SELECT *, row_number() OVER (PARTITION BY sale_id ORDER BY
+        ingested_at ASC NULLS LAST, sold_at ASC NULLS LAST, customer_id ASC NULLS LAST,
+        product_id ASC NULLS LAST, channel ASC NULLS LAST, quantity ASC NULLS LAST,
+        unit_price ASC NULLS LAST) AS rn
+      FROM raw_sales WHERE sale_id IS NOT NULL)
+WHERE rn = 1 AND sold_at IS NOT NULL AND ingested_at <= sold_at + INTERVAL 48 HOUR
+GROUP BY 1, 2""",
     "titled_customer_names": """
 SELECT customer_id, original_name, customer_name FROM customers
 WHERE regexp_matches(original_name, '^ *(Sr|Sra|Srta|Dr|Dra)\\.')""",
