@@ -76,7 +76,7 @@ class Lake:
 
     def column_comments(self, layer: str, name: str) -> DataFrame:
         """(table_name, column_name, comment) of a stored table, from the catalog."""
-        cols = self.spark.catalog.listColumns(name, self.namespace(layer))
+        cols = self.spark.catalog.listColumns(f"{self.namespace(layer)}.{name}")
         rows = [(name, c.name, c.description) for c in cols]
         return self.spark.createDataFrame(rows, "table_name string, column_name string, comment string")
 
