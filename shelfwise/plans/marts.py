@@ -17,7 +17,6 @@ from ..functions.labels import price_position, revenue_segment
 from ..functions.money import AMOUNT, PRICE, mean_half_up, money_sum, ratio_half_up, zero_money
 from ..functions.text import titled_name
 from ..operators.ranking import rank_global, rank_within
-from ..operators.setops import stack_results
 from ..sources.lake import Column as Col
 
 # ---------------------------------------------------------------- contracts
@@ -190,19 +189,26 @@ def purchase_profile(sales: DataFrame) -> DataFrame:
                  F.min("sold_at").alias("first_purchase"), F.max("sold_at").alias("last_purchase")))
 
 
-def customer_segments(customers: DataFrame, sales: DataFrame,
+def customer_profiles(customers: DataFrame, sales: DataFrame,
                       settings: C.Settings = C.DEFAULT) -> DataFrame:
-    """One row per registered customer, non-buyers included, with segment and rank."""
+    """One row per registered customer, non-buyers included, with purchase
+    profile and segment (everything of the customer mart but the rank)."""
     profile = purchase_profile(sales).withColumnRenamed("customer_id", "_cid")
     base = customers.select("customer_id", "customer_name", "state", "state_name", "region")
     joined = base.join(profile, base["customer_id"] == profile["_cid"], "left")
-    shaped = (joined
-              .withColumn("purchase_count", F.coalesce("purchase_count", F.lit(0).cast("bigint")))
-              .withColumn("revenue", F.coalesce(F.col("_revenue").cast(AMOUNT), zero_money()))
-              .withColumn("avg_ticket", mean_half_up(F.col("_revenue"), F.col("purchase_count")))
-              .withColumn("segment", revenue_segment("revenue", settings))
-              .drop("_cid", "_revenue"))
-    ranked = rank_global(shaped, [F.col("revenue").desc(), F.col("customer_id").asc_nulls_last()],
+    return (joined
+            .withColumn("purchase_count", F.coalesce("purchase_count", F.lit(0).cast("bigint")))
+            .withColumn("revenue", F.coalesce(F.col("_revenue").cast(AMOUNT), zero_money()))
+            .withColumn("avg_ticket", mean_half_up(F.col("_revenue"), F.col("purchase_count")))
+            .withColumn("segment", revenue_segment("revenue", settings))
+            .drop("_cid", "_revenue"))
+
+
+def customer_segments(customers: DataFrame, sales: DataFrame,
+                      settings: C.Settings = C.DEFAULT) -> DataFrame:
+    """One row per registered customer, non-buyers included, with segment and rank."""
+    ranked = rank_global(customer_profiles(customers, sales, settings),
+                         [F.col("revenue").desc(), F.col("customer_id").asc_nulls_last()],
                          "revenue_rank")
     return _project(ranked, CUSTOMER_SEGMENTS)
 
@@ -261,14 +267,6 @@ def price_competitiveness(products: DataFrame, quotes: DataFrame, sales: DataFra
     return _project(shaped, PRICE_COMPETITIVENESS)
 
 
-def _rule_row(df: DataFrame, rule: str, table: str, severity: str, rows: F.Column,
-              revenue: F.Column | None = None) -> DataFrame:
-    revenue = revenue if revenue is not None else F.lit(None)
-    return df.agg(F.lit(rule).alias("rule"), F.lit(table).alias("table_name"),
-                  F.lit(severity).alias("severity"), rows.cast("bigint").alias("affected_rows"),
-                  revenue.cast(AMOUNT).alias("affected_revenue"))
-
-
 def shared_name_products(products: DataFrame) -> DataFrame:
     """(product_name, products) for names held by at least two products; NULL is one name."""
     return (products.groupBy("product_name").agg(F.count("*").alias("products"))
@@ -283,22 +281,34 @@ def thin_coverage(quotes: DataFrame, minimum: int) -> DataFrame:
 
 def quality_scorecard(sales: DataFrame, products: DataFrame, customers: DataFrame,
                       quotes: DataFrame, settings: C.Settings = C.DEFAULT) -> DataFrame:
-    """Always seven rows: one per data-quality rule with affected rows and revenue."""
+    """Always seven rows: one per data-quality rule with affected rows and revenue.
+    Each table is read by one aggregate."""
     unregistered = ~F.col("product_registered")
     early = F.col("sold_before_creation")
-    rows = [
-        _rule_row(sales, "unregistered_product_sale", "sales", C.ALERT, F.count_if(unregistered),
-                  F.sum(F.when(unregistered, F.col("revenue")))),
-        _rule_row(sales, "sale_before_product_creation", "sales", C.ALERT, F.count_if(early),
-                  F.sum(F.when(early, F.col("revenue")))),
-        _rule_row(quotes, "suspect_competitor_price", "competitor_prices", C.ALERT,
-                  F.count_if(F.col("suspect_price"))),
-        _rule_row(products, "brand_mismatch", "products", C.ALERT, F.count_if(F.col("brand_mismatch"))),
-        _rule_row(shared_name_products(products), "shared_product_name", "products", C.INFO,
-                  F.coalesce(F.sum("products"), F.lit(0))),
-        _rule_row(thin_coverage(quotes, settings.min_competitors), "thin_competitor_coverage",
-                  "competitor_prices", C.INFO, F.count("*")),
-        _rule_row(customers, "titled_customer_name", "customers", C.FIXED,
-                  F.count_if(titled_name("original_name"))),
-    ]
-    return _project(stack_results(rows), QUALITY_SCORECARD)
+
+    def rule(name: str, table: str, severity: str, rows: str, revenue: str | None = None) -> F.Column:
+        rev = F.col(revenue) if revenue else F.lit(None)
+        return F.struct(F.lit(name).alias("rule"), F.lit(table).alias("table_name"),
+                        F.lit(severity).alias("severity"), F.col(rows).cast("bigint").alias("affected_rows"),
+                        rev.cast(AMOUNT).alias("affected_revenue"))
+
+    on_sales = sales.agg(
+        F.count_if(unregistered).alias("_unreg"), F.sum(F.when(unregistered, F.col("revenue"))).alias("_unreg_rev"),
+        F.count_if(early).alias("_early"), F.sum(F.when(early, F.col("revenue"))).alias("_early_rev"))
+    on_quotes = quotes.agg(F.count_if(F.col("suspect_price")).alias("_suspect"))
+    on_products = products.agg(F.count_if(F.col("brand_mismatch")).alias("_mismatch"))
+    shared = shared_name_products(products).agg(F.coalesce(F.sum("products"), F.lit(0)).alias("_shared"))
+    thin = thin_coverage(quotes, settings.min_competitors).agg(F.count("*").alias("_thin"))
+    titled = customers.agg(F.count_if(titled_name("original_name")).alias("_titled"))
+    counts = on_sales.crossJoin(on_quotes).crossJoin(on_products).crossJoin(shared).crossJoin(thin) \
+        .crossJoin(titled)
+    rows = F.array(
+        rule("unregistered_product_sale", "sales", C.ALERT, "_unreg", "_unreg_rev"),
+        rule("sale_before_product_creation", "sales", C.ALERT, "_early", "_early_rev"),
+        rule("suspect_competitor_price", "competitor_prices", C.ALERT, "_suspect"),
+        rule("brand_mismatch", "products", C.ALERT, "_mismatch"),
+        rule("shared_product_name", "products", C.INFO, "_shared"),
+        rule("thin_competitor_coverage", "competitor_prices", C.INFO, "_thin"),
+        rule("titled_customer_name", "customers", C.FIXED, "_titled"),
+    )
+    return _project(counts.select(F.inline(rows)), QUALITY_SCORECARD)

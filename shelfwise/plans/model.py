@@ -71,9 +71,13 @@ class Retail:
     def customer_segments(self) -> DataFrame:
         return marts.customer_segments(self.customers, self.sales, self.settings)
 
+    @cached_property
+    def customer_profiles(self) -> DataFrame:
+        return marts.customer_profiles(self.customers, self.sales, self.settings)
+
     @cached_property
     def sales_detail(self) -> DataFrame:
-        return marts.sales_detail(self.sales, self.products, self.customer_segments)
+        return marts.sales_detail(self.sales, self.products, self.customer_profiles)
 
     @cached_property
     def price_competitiveness(self) -> DataFrame:

@@ -109,51 +109,90 @@ def undocumented_columns(comments: DataFrame) -> DataFrame:
 
 def check_report(tables: Mapping[str, DataFrame], comments: DataFrame,
                  settings: C.Settings = C.DEFAULT) -> DataFrame:
-    """The 22 table checks as (check_name, problems, status), one Spark job."""
+    """The 22 table checks as (check_name, problems, status).
+
+    Every table is read by a single aggregate that computes all of its
+    figures; the one-row results are combined and unfolded into one row per
+    check, so the suite is one Spark job.
+    """
     sales, products = tables["sales"], tables["products"]
     segments, detail = tables["customer_segments"], tables["sales_detail"]
-    sales_total = F.sum("revenue").cast(AMOUNT)
+    unregistered = ~F.col("product_registered")
+
+    def key_figures(t: str) -> list[F.Column]:
+        key = KEYS[t][0]
+        return [F.count("*").alias(f"{t}_rows"), F.count_distinct(key).alias(f"{t}_keys")]
+
+    figures = [
+        sales.agg(*key_figures("sales"),
+                  F.min("sale_date").alias("min_date"), F.max("sale_date").alias("max_date"),
+                  F.count_if(~F.col("revenue").eqNullSafe(
+                      (F.col("quantity") * F.col("unit_price")).cast(AMOUNT))).alias("formula"),
+                  F.avg(unregistered.cast("double")).alias("unregistered_rate"),
+                  F.sum("revenue").cast(AMOUNT).alias("sales_revenue"),
+                  F.sum(F.when(unregistered, F.col("revenue"))).cast(AMOUNT).alias("flagged_revenue")),
+        products.agg(*key_figures("products"),
+                     F.avg(F.col("brand_mismatch").cast("double")).alias("mismatch_rate")),
+        tables["customers"].agg(*key_figures("customers")),
+        segments.agg(*key_figures("customer_segments"),
+                     F.sum("revenue").cast(AMOUNT).alias("customer_segments_revenue"),
+                     F.count_if(F.col("segment").isNull() | ~F.col("segment").isin(list(C.SEGMENT_ORDER)))
+                     .alias("bad_segments"),
+                     F.count_if((F.col("segment") == C.VIP) & (F.col("revenue") < F.lit(settings.vip)))
+                     .alias("vip_below")),
+        detail.agg(*key_figures("sales_detail"),
+                   F.sum("revenue").cast(AMOUNT).alias("sales_detail_revenue"),
+                   F.count_if(F.col("segment").isNull() | F.col("region").isNull()).alias("detail_nulls")),
+        tables["price_competitiveness"].agg(*key_figures("price_competitiveness")),
+        tables["quality_scorecard"].agg(
+            *key_figures("quality_scorecard"),
+            F.max(F.when(F.col("rule") == "unregistered_product_sale", F.col("affected_revenue")))
+            .cast(AMOUNT).alias("card_revenue")),
+        key_problems(tables["competitor_prices"], KEYS["competitor_prices"])
+        .withColumnRenamed("problems", "quote_key_problems"),
+        tables["sales_by_time"].agg(F.sum("revenue").cast(AMOUNT).alias("sales_by_time_revenue")),
+        tables["sales_by_product"].agg(F.sum("revenue").cast(AMOUNT).alias("sales_by_product_revenue")),
+        undocumented_columns(comments).agg(F.count("*").alias("undocumented")),
+    ]
+    combined = figures[0]
+    for f in figures[1:]:
+        combined = combined.crossJoin(f)
+
+    def flag(ok: F.Column) -> F.Column:
+        return F.when(ok, 0).otherwise(1)
+
+    def same(a: str, b: str) -> F.Column:
+        return flag(F.col(a).eqNullSafe(F.col(b)))
 
-    def one(name: str, df: DataFrame, problems: F.Column) -> DataFrame:
-        return df.agg(problems.cast("bigint").alias("problems")).withColumn("check_name", F.lit(name))
+    def ceiling(rate: str, limit: float) -> F.Column:
+        return F.when(F.col(rate) >= limit, 1).when(F.col(rate).isNotNull(), 0)
 
-    period_ok = ((F.min("sale_date") == F.lit(settings.period_start))
-                 & (F.max("sale_date") == F.lit(settings.period_end)))
-    checks = [one("period", sales, F.when(period_ok, 0).otherwise(1))]
+    checks: list[tuple[str, F.Column]] = [
+        ("period", flag((F.col("min_date") == F.lit(settings.period_start))
+                        & (F.col("max_date") == F.lit(settings.period_end)))),
+    ]
     for t in ("sales", "products", "customers", "customer_segments", "sales_detail",
-              "price_competitiveness", "quality_scorecard", "competitor_prices"):
-        checks.append(key_problems(tables[t], KEYS[t]).withColumn("check_name", F.lit(f"unique_{t}")))
-    checks.append(one("revenue_formula", sales, F.count_if(
-        ~F.col("revenue").eqNullSafe((F.col("quantity") * F.col("unit_price")).cast(AMOUNT)))))
-    checks.append(one("unregistered_rate", sales, F.when(
-        F.avg((~F.col("product_registered")).cast("double")) >= settings.unregistered_rate_ceiling, 1)
-        .when(F.count("*") > 0, 0)))
-    checks.append(one("brand_mismatch_rate", products, F.when(
-        F.avg(F.col("brand_mismatch").cast("double")) >= settings.brand_mismatch_rate_ceiling, 1)
-        .when(F.count("*") > 0, 0)))
-    sales_sum = sales.agg(sales_total.alias("_sales"))
+              "price_competitiveness", "quality_scorecard"):
+        checks.append((f"unique_{t}", F.col(f"{t}_rows") - F.col(f"{t}_keys")))
+    checks += [
+        ("unique_competitor_prices", F.col("quote_key_problems")),
+        ("revenue_formula", F.col("formula")),
+        ("unregistered_rate", ceiling("unregistered_rate", settings.unregistered_rate_ceiling)),
+        ("brand_mismatch_rate", ceiling("mismatch_rate", settings.brand_mismatch_rate_ceiling)),
+    ]
     for m in ("sales_by_time", "sales_by_product", "customer_segments", "sales_detail"):
-        checks.append(tables[m].agg(sales_total.alias("_mart")).crossJoin(sales_sum).select(
-            F.when(F.col("_mart").eqNullSafe(F.col("_sales")), 0).otherwise(1).cast("bigint")
-            .alias("problems"), F.lit(f"revenue_{m}").alias("check_name")))
-    checks.append(one("segment_values", segments, F.count_if(
-        F.col("segment").isNull() | ~F.col("segment").isin(list(C.SEGMENT_ORDER)))))
-    checks.append(one("vip_threshold", segments, F.count_if(
-        (F.col("segment") == C.VIP) & (F.col("revenue") < F.lit(settings.vip)))))
-    checks.append(detail.agg(F.count("*").alias("_d")).crossJoin(sales.agg(F.count("*").alias("_s")))
-                  .select(F.abs(F.col("_d") - F.col("_s")).cast("bigint").alias("problems"),
-                          F.lit("detail_row_count").alias("check_name")))
-    checks.append(one("detail_not_null", detail, F.count_if(
-        F.col("segment").isNull() | F.col("region").isNull())))
-    card = (tables["quality_scorecard"].where(F.col("rule") == "unregistered_product_sale")
-            .agg(F.max("affected_revenue").cast(AMOUNT).alias("_card")))
-    flagged = sales.agg(F.sum(F.when(~F.col("product_registered"), F.col("revenue")))
-                        .cast(AMOUNT).alias("_flagged"))
-    checks.append(card.crossJoin(flagged).select(
-        F.when(F.col("_card").eqNullSafe(F.col("_flagged")), 0).otherwise(1).cast("bigint")
-        .alias("problems"), F.lit("scorecard_revenue").alias("check_name")))
-    checks.append(one("documented_columns", undocumented_columns(comments), F.count("*")))
-    return (stack_results(checks)
+        checks.append((f"revenue_{m}", same(f"{m}_revenue", "sales_revenue")))
+    checks += [
+        ("segment_values", F.col("bad_segments")),
+        ("vip_threshold", F.col("vip_below")),
+        ("detail_row_count", F.abs(F.col("sales_detail_rows") - F.col("sales_rows"))),
+        ("detail_not_null", F.col("detail_nulls")),
+        ("scorecard_revenue", same("card_revenue", "flagged_revenue")),
+        ("documented_columns", F.col("undocumented")),
+    ]
+    rows = F.array(*[F.struct(F.lit(name).alias("check_name"), value.cast("bigint").alias("problems"))
+                     for name, value in checks])
+    return (combined.select(F.inline(rows))
             .select("check_name", "problems",
                     F.when(F.coalesce(F.col("problems"), F.lit(0)) == 0, "PASS")
                     .otherwise("FAIL").alias("status")))
