@@ -154,20 +154,27 @@ def titled_customer_names(customers: DataFrame) -> DataFrame:
             .orderBy("customer_id"))
 
 
-def approx_unique_customers_by_day(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct buyers per sale date and channel (HyperLogLog++, fixed
-    memory per group), with the exact sale count."""
+def approx_distinct(c: str, lg_config_k: int = 14) -> F.Column:
+    """Estimated distinct count from a mergeable HLL sketch (Apache DataSketches).
+
+    Memory per group is bounded by 2^lg_config_k registers; small groups are
+    kept as exact lists of hashed coupons, so a group of five customers is not
+    mis-estimated by one register collision (relative error ~0.8% at k = 14).
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k)).cast("bigint")
+
+
+def approx_unique_customers_by_day(sales: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct buyers per sale date and channel, with the exact sale count."""
     return (sales.groupBy("sale_date", "channel")
-            .agg(F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("approx_customers"),
+            .agg(approx_distinct("customer_id", lg_config_k).alias("approx_customers"),
                  F.count("*").alias("sale_count"))
             .orderBy("sale_date", "channel"))
 
 
-def approx_customer_reach_by_category(detail: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_customer_reach_by_category(detail: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct customers per category and channel, with exact revenue."""
     return (detail.groupBy("category", "channel")
-            .agg(F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("approx_customers"),
+            .agg(approx_distinct("customer_id", lg_config_k).alias("approx_customers"),
                  F.sum("revenue").cast(AMOUNT).alias("revenue"))
             .orderBy(F.col("revenue").desc(), "category", "channel"))
-
-
