@@ -11,7 +11,7 @@ from .. import config as C
 from ..functions.money import AMOUNT, money_sum, ratio_half_up
 from ..functions.text import titled_name
 from ..operators.brands import brand_citations
-from ..operators.setops import sorted_value_list, stack_results
+from ..operators.setops import side_by_side, sorted_value_list, stack_results
 from ..sources import raw as R
 from .marts import shared_name_products, thin_coverage
 
@@ -35,7 +35,7 @@ def raw_table_profile(df: DataFrame, table_name: str, keys: list[str]) -> DataFr
     counts = df.agg(F.count("*").alias("rows"), F.count_distinct(*keys).alias("distinct_keys"),
                     F.count_if(any_null).cast("bigint").alias("null_keys"))
     distinct_rows = df.distinct().agg(F.count("*").alias("_distinct_rows"))
-    return counts.crossJoin(distinct_rows).select(
+    return side_by_side([counts, distinct_rows]).select(
         F.lit(table_name).alias("table_name"), "rows", "distinct_keys", "null_keys",
         (F.col("rows") - F.col("_distinct_rows")).alias("repeated_rows"))
 

@@ -17,6 +17,7 @@ from ..functions.labels import price_position, revenue_segment
 from ..functions.money import AMOUNT, PRICE, mean_half_up, money_sum, ratio_half_up, zero_money
 from ..functions.text import titled_name
 from ..operators.ranking import rank_global, rank_within
+from ..operators.setops import side_by_side
 from ..sources.lake import Column as Col
 
 # ---------------------------------------------------------------- contracts
@@ -300,8 +301,7 @@ def quality_scorecard(sales: DataFrame, products: DataFrame, customers: DataFram
     shared = shared_name_products(products).agg(F.coalesce(F.sum("products"), F.lit(0)).alias("_shared"))
     thin = thin_coverage(quotes, settings.min_competitors).agg(F.count("*").alias("_thin"))
     titled = customers.agg(F.count_if(titled_name("original_name")).alias("_titled"))
-    counts = on_sales.crossJoin(on_quotes).crossJoin(on_products).crossJoin(shared).crossJoin(thin) \
-        .crossJoin(titled)
+    counts = side_by_side([on_sales, on_quotes, on_products, shared, thin, titled])
     rows = F.array(
         rule("unregistered_product_sale", "sales", C.ALERT, "_unreg", "_unreg_rev"),
         rule("sale_before_product_creation", "sales", C.ALERT, "_early", "_early_rev"),

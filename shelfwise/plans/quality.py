@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from .. import config as C
 from ..functions.money import AMOUNT
 from ..operators.expectations import expectation_rows
-from ..operators.setops import stack_results
+from ..operators.setops import side_by_side, stack_results
 from . import cleanse
 from .marts import CONTRACTS
 
@@ -69,25 +69,25 @@ def key_uniqueness_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     ])
 
 
-def _total(df: DataFrame, alias: str, where: F.Column | None = None) -> DataFrame:
-    rev = F.col("revenue") if where is None else F.when(where, F.col("revenue"))
-    return df.agg(F.sum(rev).cast(AMOUNT).alias(alias))
-
-
 def revenue_reconciliation(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Revenue of each mart that must carry all sales revenue, against the sales."""
     sales = tables["sales"]
-    all_sales = _total(sales, "sales_revenue")
-    unregistered = _total(sales, "sales_revenue", ~F.col("product_registered"))
-    rows = [
-        _total(tables[m], "mart_revenue").withColumn("table_name", F.lit(m)).crossJoin(all_sales)
-        for m in ("sales_by_time", "sales_by_product", "customer_segments", "sales_detail")
-    ]
-    card = (tables["quality_scorecard"].where(F.col("rule") == "unregistered_product_sale")
-            .agg(F.max("affected_revenue").cast(AMOUNT).alias("mart_revenue"))
-            .withColumn("table_name", F.lit("quality_scorecard_unregistered")))
-    rows.append(card.crossJoin(unregistered))
-    return (stack_results(rows)
+    totals = side_by_side([
+        sales.agg(F.sum("revenue").cast(AMOUNT).alias("all_sales"),
+                  F.sum(F.when(~F.col("product_registered"), F.col("revenue"))).cast(AMOUNT)
+                  .alias("unregistered_sales")),
+        *[tables[m].agg(F.sum("revenue").cast(AMOUNT).alias(m))
+          for m in ("sales_by_time", "sales_by_product", "customer_segments", "sales_detail")],
+        tables["quality_scorecard"].agg(
+            F.max(F.when(F.col("rule") == "unregistered_product_sale", F.col("affected_revenue")))
+            .cast(AMOUNT).alias("scorecard_unregistered")),
+    ])
+    pairs = [(m, m, "all_sales")
+             for m in ("sales_by_time", "sales_by_product", "customer_segments", "sales_detail")]
+    pairs.append(("quality_scorecard_unregistered", "scorecard_unregistered", "unregistered_sales"))
+    rows = F.array(*[F.struct(F.lit(name).alias("table_name"), F.col(mart).alias("mart_revenue"),
+                              F.col(ref).alias("sales_revenue")) for name, mart, ref in pairs])
+    return (totals.select(F.inline(rows))
             .select("table_name", "mart_revenue", "sales_revenue",
                     (F.col("mart_revenue") - F.col("sales_revenue")).cast(AMOUNT).alias("difference"),
                     F.col("mart_revenue").eqNullSafe(F.col("sales_revenue")).alias("matches")))
@@ -154,9 +154,7 @@ def check_report(tables: Mapping[str, DataFrame], comments: DataFrame,
         tables["sales_by_product"].agg(F.sum("revenue").cast(AMOUNT).alias("sales_by_product_revenue")),
         undocumented_columns(comments).agg(F.count("*").alias("undocumented")),
     ]
-    combined = figures[0]
-    for f in figures[1:]:
-        combined = combined.crossJoin(f)
+    combined = side_by_side(figures)
 
     def flag(ok: F.Column) -> F.Column:
         return F.when(ok, 0).otherwise(1)

@@ -79,10 +79,10 @@ def above_market_summary(pricing: DataFrame) -> DataFrame:
 
 def quality_impact(scorecard: DataFrame, detail: DataFrame) -> DataFrame:
     """The scorecard with each rule's affected revenue as a percent of all revenue."""
-    total = detail.agg(F.sum("revenue").cast(AMOUNT).alias("_total"))
-    return (scorecard.crossJoin(total)
+    total = detail.agg(F.sum("revenue").cast(AMOUNT)).scalar()
+    return (scorecard
             .withColumn("revenue_pct", ratio_half_up(F.col("affected_revenue") * F.lit(100), 2,
-                                                     F.col("_total"), 2, 2, PRICE))
+                                                     total, 2, 2, PRICE))
             .select("rule", "table_name", "severity", "affected_rows", "affected_revenue", "revenue_pct")
             .orderBy(order_index("severity", C.SEVERITY_ORDER), F.col("affected_rows").desc(), "rule"))
 
