@@ -4,7 +4,7 @@ A window with an ORDER BY and no PARTITION BY sends every row to one task.
 Here the rows are range-partitioned and sorted on the order, written once to
 the session's checkpoint folder so partition contents are fixed, numbered
 inside each partition, and shifted by the row counts of the partitions before
-them. Only one number per partition travels to the driver side of the join.
+them. Only one number per partition is broadcast back to the rows.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the cleaned tables, marts and reports.
+"""SQL statements (DuckDB dialect) stating what the cleaning jobs, marts and reports compute.
 
 The tests run it over the same raw Parquet files, registered as views under
 their table names, and compare it with the Spark jobs. It states each result
@@ -579,5 +579,5 @@ WHERE regexp_matches(original_name, '^ *(Sr|Sra|Srta|Dr|Dra)\\.')""",
 
 
 def oracle_queries() -> dict[str, str]:
-    """Complete DuckDB statements, one per query with reference SQL."""
+    """Complete DuckDB statements, one per job that has an SQL equivalent."""
     return {name: RETAIL_TABLES_SQL + sql for name, sql in QUERY_SQL.items()}

@@ -1,4 +1,4 @@
-"""Running the reference SQL in DuckDB and comparing results with Spark's."""
+"""Running the SQL equivalents in DuckDB and comparing results with Spark's."""
 
 import datetime as dt
 import decimal

@@ -1,4 +1,4 @@
-"""Every job with reference SQL equals it, on the small tables and on the
+"""Every job with an SQL equivalent equals it, on the small tables and on the
 copy with NULLs, repeated rows and repeated keys."""
 
 import os
@@ -7,7 +7,7 @@ import pytest
 
 from shelfwise import jobs
 from shelfwise.operators.expectations import ExpectationError
-from shelfwise.plans.reference_sql import QUERY_SQL, oracle_queries
+from shelfwise.plans.sql_equivalents import QUERY_SQL, oracle_queries
 
 from .oracle import compare, duckdb_over
 
@@ -22,13 +22,13 @@ def connections(data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(QUERY_SQL))
-def test_matches_reference_on_small_tables(spark, data_dir, connections, name):
+def test_matches_sql_on_small_tables(spark, data_dir, connections, name):
     df = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")
     assert compare(connections["sf0.001"], SQL[name], df) is None
 
 
 @pytest.mark.parametrize("name", sorted(QUERY_SQL))
-def test_matches_reference_on_odd_rows(spark, data_dir, connections, name):
+def test_matches_sql_on_odd_rows(spark, data_dir, connections, name):
     if "odd" not in connections:
         pytest.skip("no odd-rows copy of the tables")
     raw_dir = f"{data_dir}/odd"
