@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from .. import config as C
 from ..functions.labels import display_label, order_index, price_status
+from ..functions.measures import slice_measures
 from ..functions.money import AMOUNT, fraction, money_sum
 from ..operators.filters import filter_multiselect, filter_period
 from ..operators.setops import stack_results
@@ -67,10 +68,7 @@ def channel_label(c: str = "channel") -> F.Column:
 
 def sales_kpis(detail: DataFrame, filters: SalesFilter = ALL_SALES) -> DataFrame:
     """Revenue, sale count, average ticket and units over the whole selection."""
-    return filters.apply(detail).agg(
-        money_sum("revenue").alias("revenue"), F.count("*").alias("sale_count"),
-        fraction(F.sum("revenue"), F.count("*")).alias("avg_ticket"),
-        F.sum("quantity").cast("bigint").alias("units"))
+    return slice_measures(filters.apply(detail), ["revenue", "sale_count", "avg_ticket", "units"])
 
 
 def daily_revenue_by_channel(detail: DataFrame, filters: SalesFilter = ALL_SALES) -> DataFrame:

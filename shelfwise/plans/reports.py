@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from .. import config as C
 from ..functions.labels import order_index
+from ..functions.measures import slice_measures
 from ..functions.money import AMOUNT, PRICE, fraction, mean_half_up, money_sum, ratio_half_up
 from ..operators.setops import sorted_value_list, stack_results
 from ..operators.topk import top_k, top_n_then_filter
@@ -216,13 +217,7 @@ def price_band_distribution(products: DataFrame) -> DataFrame:
 
 def monthly_sales_measures(detail: DataFrame) -> DataFrame:
     """The named sales measures per calendar month and channel."""
-    return (detail.groupBy(F.trunc("sale_date", "month").alias("month"), "channel")
-            .agg(money_sum("revenue").alias("revenue"), F.count("*").alias("sale_count"),
-                 F.sum("quantity").cast("bigint").alias("units"),
-                 F.count_distinct("customer_id").alias("unique_customers"),
-                 F.count_distinct("sale_date").alias("active_days"))
-            .select("month", "channel", "revenue", "sale_count", "units",
-                    fraction(F.col("revenue"), F.col("sale_count")).alias("avg_ticket"),
-                    "unique_customers", "active_days",
-                    fraction(F.col("revenue"), F.col("active_days")).alias("revenue_per_active_day"))
+    return (slice_measures(detail, ["revenue", "sale_count", "units", "avg_ticket", "unique_customers",
+                                    "active_days", "revenue_per_active_day"],
+                           by=[F.trunc("sale_date", "month").alias("month"), "channel"])
             .orderBy("month", "channel"))

@@ -82,3 +82,16 @@ def test_fail_rule_stops_the_publish(spark, data_dir, lake):
     with pytest.raises(ExpectationError, match="list_price_positive"):
         R.refresh_all(spark, landing, lake)
     assert not os.path.exists(lake.location(CLEAN, "products"))
+
+
+def test_landed_json_lookup_is_flattened(spark):
+    from shelfwise.sources.raw import ingest_json_flat
+    folder = tempfile.mkdtemp(prefix="landing-")
+    path = os.path.join(folder, "states.json")
+    with open(path, "w", encoding="utf-8") as out:
+        out.write('[{"code": "SP", "name": "São Paulo", "region": {"code": "SE", "name": "Sudeste"}},'
+                  ' {"code": "AM", "name": "Amazonas", "region": null}]')
+    flat = ingest_json_flat(spark, path)
+    assert sorted(flat.columns) == ["code", "name", "region_code", "region_name"]
+    got = {r["code"]: (r["name"], r["region_name"]) for r in flat.collect()}
+    assert got == {"SP": ("São Paulo", "Sudeste"), "AM": ("Amazonas", None)}

@@ -8,7 +8,6 @@ from decimal import Decimal as D
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from shelfwise.plans import cleanse
 from shelfwise.streaming import hourly, upsert
