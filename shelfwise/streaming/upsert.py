@@ -67,23 +67,26 @@ def prepare_batch(batch: DataFrame, catalog: DataFrame) -> DataFrame:
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, catalog: DataFrame,
                 layout: UpsertLayout) -> None:
     """One micro-batch: quarantine rule breakers, merge the rest by sale_id."""
-    prepared = prepare_batch(batch, catalog)
-    bad = prepared.where(F.size("violated_rules") > 0).withColumn("batch_id", F.lit(batch_id))
-    overwrite_partitions(bad, layout.quarantine, "batch_id")
-
-    good = (prepared.where(F.size("violated_rules") == 0).drop("violated_rules")
-            .withColumn(BUCKET, bucket_of(F.col("sale_id"), layout.buckets)))
-    incoming = dedupe_by_key(good, ["sale_id"], MERGE_ORDER)
-    touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    current = read_or_none(spark, layout.target)
-    if current is not None:
-        current = current.where(F.col(BUCKET).isin(touched)).select(*incoming.columns)
-        incoming = dedupe_by_key(incoming.unionByName(current), ["sale_id"], MERGE_ORDER)
-    ensure_checkpoint_dir(spark)
-    merged = incoming.checkpoint(eager=True)
-    overwrite_partitions(merged, layout.target, BUCKET)
+    prepared = prepare_batch(batch, catalog).persist()
+    try:
+        bad = prepared.where(F.size("violated_rules") > 0).withColumn("batch_id", F.lit(batch_id))
+        overwrite_partitions(bad, layout.quarantine, "batch_id")
+
+        good = (prepared.where(F.size("violated_rules") == 0).drop("violated_rules")
+                .withColumn(BUCKET, bucket_of(F.col("sale_id"), layout.buckets)))
+        incoming = dedupe_by_key(good, ["sale_id"], MERGE_ORDER)
+        touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        current = read_or_none(spark, layout.target)
+        if current is not None:
+            current = current.where(F.col(BUCKET).isin(touched)).select(*incoming.columns)
+            incoming = dedupe_by_key(incoming.unionByName(current), ["sale_id"], MERGE_ORDER)
+        ensure_checkpoint_dir(spark)
+        merged = incoming.checkpoint(eager=True)
+        overwrite_partitions(merged, layout.target, BUCKET)
+    finally:
+        prepared.unpersist()
 
 
 def start_upsert(spark: SparkSession, source: DataFrame, catalog: DataFrame, layout: UpsertLayout,
