@@ -12,15 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from . import config as C
-from .operators.expectations import check
-from .plans import audits, cleanse, dashboards, marts, quality, reports
+from .plans import audits, dashboards, marts, quality, reports
 from .plans import refresh as refresh_plan
 from .plans.model import Retail
 from .sources import raw as R
 from .streaming import hourly as hourly_stream
 from .streaming import upsert as upsert_stream
 from .streaming.state import source_key
-from .sources.lake import CLEAN, apply_contract, clustered
+from .sources.lake import apply_contract, clustered
 
 
 def _model(spark: SparkSession, raw_dir: str) -> Retail:
@@ -29,10 +28,7 @@ def _model(spark: SparkSession, raw_dir: str) -> Retail:
 
 def _cleaned_job(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
     m = _model(spark, raw_dir)
-    lake = refresh_plan.default_lake(m.spark)
-    built = m.cleaned(table)
-    check(built, table, cleanse.RULES[table]())
-    return lake.overwrite(built, CLEAN, table)
+    return refresh_plan.publish_checked(refresh_plan.default_lake(m.spark), m.cleaned(table), table)
 
 
 def _mart_job(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
