@@ -95,3 +95,18 @@ def test_landed_json_lookup_is_flattened(spark):
     assert sorted(flat.columns) == ["code", "name", "region_code", "region_name"]
     got = {r["code"]: (r["name"], r["region_name"]) for r in flat.collect()}
     assert got == {"SP": ("São Paulo", "Sudeste"), "AM": ("Amazonas", None)}
+
+
+def test_refresh_returns_row_counts_when_every_check_passes(spark, data_dir, lake):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    src = f"{data_dir}/sf0.001"
+    customers = spark.read.parquet(f"{src}/raw_customers.parquet")
+    # keep only sales of registered customers, so the customer mart carries all revenue
+    known = spark.read.parquet(f"{src}/raw_sales.parquet").join(
+        customers.select("customer_id").distinct(), "customer_id", "left_semi")
+    copy_landing(spark, src, landing, {"raw_sales": known})
+    counts = {r["table_name"]: r["row_count"] for r in R.refresh_all(spark, landing, lake).collect()}
+    assert sorted(counts) == sorted(["sales", "products", "customers", "competitor_prices",
+                                     *quality.MART_TABLES])
+    assert counts["quality_scorecard"] == 7
+    assert counts["sales_detail"] == counts["sales"] == lake.read(CLEAN, "sales").count()
