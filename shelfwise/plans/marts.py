@@ -247,17 +247,27 @@ def gap_pct(ours: F.Column, base: F.Column) -> F.Column:
     return ratio_half_up((ours - base) * F.lit(100), 2, base, 2, 2, PRICE)
 
 
-def price_competitiveness(products: DataFrame, quotes: DataFrame, sales: DataFrame) -> DataFrame:
+def product_sales(sales: DataFrame) -> DataFrame:
+    """(product_id, revenue, units) per sold product id, from the cleaned sales."""
+    return (sales.groupBy("product_id")
+            .agg(F.sum("revenue").cast(AMOUNT).alias("revenue"), F.sum("quantity").alias("units")))
+
+
+def price_competitiveness(products: DataFrame, quotes: DataFrame, sold: DataFrame) -> DataFrame:
     """One row per catalog product with at least one quote; quotes of unknown
-    products drop out with the inner join."""
+    products drop out with the inner join.
+
+    ``sold`` holds (product_id, revenue, units) per sold product: the product
+    sales mart when it is already published, else :func:`product_sales`, so
+    the sales table is not aggregated again.
+    """
     stats = competitor_stats(quotes).withColumnRenamed("product_id", "_qid")
     base = products.select("product_id", "product_name", "category", "brand",
                            F.col("list_price").alias("our_price"))
     monitored = base.join(stats, base["product_id"] == stats["_qid"], "inner").drop("_qid")
-    sold = (sales.groupBy("product_id")
-            .agg(F.sum("revenue").alias("_revenue"), F.sum("quantity").alias("_units"))
-            .withColumnRenamed("product_id", "_sid"))
-    joined = monitored.join(sold, monitored["product_id"] == sold["_sid"], "left")
+    totals = sold.select(F.col("product_id").alias("_sid"), F.col("revenue").alias("_revenue"),
+                         F.col("units").alias("_units"))
+    joined = monitored.join(totals, monitored["product_id"] == totals["_sid"], "left")
     shaped = (joined
               .withColumn("gap_vs_avg_pct", gap_pct(F.col("our_price"), F.col("competitor_avg")))
               .withColumn("gap_vs_min_pct", gap_pct(F.col("our_price"), F.col("competitor_min")))

@@ -81,7 +81,7 @@ class Retail:
 
     @cached_property
     def price_competitiveness(self) -> DataFrame:
-        return marts.price_competitiveness(self.products, self.quotes, self.sales)
+        return marts.price_competitiveness(self.products, self.quotes, marts.product_sales(self.sales))
 
     @cached_property
     def quality_scorecard(self) -> DataFrame:

@@ -119,8 +119,9 @@ def publish_marts(lake: Lake, cleaned: dict[str, DataFrame],
     detail = marts.sales_detail(sales, products, out["customer_segments"])
     out["sales_detail"] = publish_mart(lake, "sales_detail",
                                        clustered(detail, ["sale_date"], ["sale_id"], settings.mart_partitions))
-    out["price_competitiveness"] = publish_mart(lake, "price_competitiveness",
-                                                marts.price_competitiveness(products, quotes, sales))
+    out["price_competitiveness"] = publish_mart(
+        lake, "price_competitiveness",
+        marts.price_competitiveness(products, quotes, out["sales_by_product"]))
     out["quality_scorecard"] = publish_mart(lake, "quality_scorecard",
                                             marts.quality_scorecard(sales, products, customers, quotes,
                                                                     settings))

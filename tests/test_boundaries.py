@@ -140,7 +140,7 @@ def test_rounded_mean_drives_gap_and_position(spark):
     quotes = cleanse.clean_competitor_prices(spark.createDataFrame(
         [("P1", "a", 10.00, None), ("P1", "b", 10.01, None)], QUOTE_SCHEMA), catalog)
     sales = cleanse.clean_sales(spark.createDataFrame([], SALE_SCHEMA), catalog)
-    row = marts.price_competitiveness(products, quotes, sales).first()
+    row = marts.price_competitiveness(products, quotes, marts.product_sales(sales)).first()
     assert (row["competitor_avg"], row["gap_vs_avg_pct"], row["price_position"]) == \
         (D("10.01"), D("0.00"), "AT_AVG")
     assert row["revenue"] == D("0.00") and row["units"] == 0
@@ -153,7 +153,7 @@ def test_pricing_keeps_only_known_quoted_products(spark):
     quotes = cleanse.clean_competitor_prices(spark.createDataFrame(
         [("P1", "a", 9.0, None), ("P9", "a", 9.0, None)], QUOTE_SCHEMA), catalog)
     sales = cleanse.clean_sales(spark.createDataFrame([], SALE_SCHEMA), catalog)
-    assert [r["product_id"] for r in marts.price_competitiveness(products, quotes, sales).collect()] == ["P1"]
+    assert [r["product_id"] for r in marts.price_competitiveness(products, quotes, marts.product_sales(sales)).collect()] == ["P1"]
 
 
 def test_suspect_threshold_is_exact(spark):
