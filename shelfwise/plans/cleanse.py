@@ -95,9 +95,12 @@ def customer_rules() -> list[Rule]:
 
 def parse_collected_at(text: F.Column) -> F.Column:
     """Quote time from text ('yyyy-MM-dd HH:mm:ss', 'T' allowed for the space,
-    optional fraction), in UTC. Text that does not parse raises under ANSI."""
+    optional fraction), in UTC. NULL stays NULL; text that does not parse
+    fails the job, whatever the session's ANSI setting."""
     spaced = F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2})T", "$1 ")
-    return F.to_timestamp(spaced, COLLECTED_AT_FORMAT)
+    parsed = F.try_to_timestamp(spaced, F.lit(COLLECTED_AT_FORMAT))
+    failure = F.raise_error(F.concat(F.lit("unparsable collection time: "), text))
+    return F.when(text.isNotNull() & parsed.isNull(), failure).otherwise(parsed)
 
 
 def clean_competitor_prices(raw_quotes: DataFrame, catalog: DataFrame,

@@ -103,6 +103,16 @@ def test_malformed_collection_time_fails(spark):
         df.select(cleanse.parse_collected_at(F.col("collected_at"))).collect()
 
 
+def test_malformed_collection_time_fails_without_ansi(spark):
+    df = spark.createDataFrame([("P1", "c", 1.0, "2025-13-45 99:00:00")], QUOTE_SCHEMA)
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="unparsable collection time"):
+            df.select(cleanse.parse_collected_at(F.col("collected_at"))).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
 def test_collection_time_formats(spark):
     df = spark.createDataFrame([("P1", "c", 1.0, t) for t in
                                 ("2025-12-30 06:08:49", "2025-12-30T06:08:49", "2025-12-30 06:08:49.5", None)],
