@@ -3,7 +3,7 @@ most, each a deterministic query with a fixed output."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import config as C
@@ -110,15 +110,16 @@ def best_states(detail: DataFrame, k: int = 10) -> DataFrame:
 
 
 def vip_channel_preference(detail: DataFrame) -> DataFrame:
-    """How VIP customers buy per channel. The share's denominator is a window
-    over the per-channel rows, one row per channel."""
-    per_channel = (detail.where(F.col("segment") == C.VIP).groupBy("channel")
+    """How VIP customers buy per channel; the share's denominator is all VIP
+    revenue, a scalar subquery."""
+    vip = detail.where(F.col("segment") == C.VIP)
+    per_channel = (vip.groupBy("channel")
                    .agg(F.count("*").alias("sale_count"), money_sum("revenue").alias("revenue"),
                         F.count_distinct("customer_id").alias("customers")))
+    all_vip = vip.agg(F.sum("revenue")).scalar()
     return (per_channel
             .withColumn("avg_ticket", _ticket("revenue", "sale_count"))
-            .withColumn("revenue_share", fraction(F.col("revenue"),
-                                                  F.sum("revenue").over(Window.partitionBy())))
+            .withColumn("revenue_share", fraction(F.col("revenue"), all_vip))
             .select("channel", "sale_count", "revenue", "avg_ticket", "customers", "revenue_share")
             .orderBy(F.col("revenue").desc(), F.col("channel").asc_nulls_last()))
 
@@ -178,16 +179,16 @@ def top_sellers_above_market(by_product: DataFrame, pricing: DataFrame, n: int =
 
 def weekday_leaders(by_time: DataFrame) -> DataFrame:
     """Per weekday: total, active days and daily mean, marking the leaders by each.
-    The maxima are windows over the (at most seven) weekday rows."""
+    The maxima over the weekday rows are scalar subqueries."""
     per_day = (by_time.groupBy("weekday_num", "weekday")
                .agg(money_sum("revenue").alias("revenue"),
                     F.count_distinct("sale_date").alias("active_days"))
                .withColumn("revenue_per_day", mean_half_up(F.col("revenue"), F.col("active_days"))))
-    everything = Window.partitionBy()
+    top_total = per_day.agg(F.max("revenue")).scalar()
+    top_mean = per_day.agg(F.max("revenue_per_day")).scalar()
     return (per_day
-            .withColumn("leads_total", F.col("revenue") == F.max("revenue").over(everything))
-            .withColumn("leads_daily_mean",
-                        F.col("revenue_per_day") == F.max("revenue_per_day").over(everything))
+            .withColumn("leads_total", F.col("revenue") == top_total)
+            .withColumn("leads_daily_mean", F.col("revenue_per_day") == top_mean)
             .orderBy("weekday_num"))
 
 
