@@ -401,3 +401,8 @@ def stream_hourly_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
     _await(hourly_stream.start_hourly(m.spark, _sales_stream(m), _products_at_start(m), layout))
     hourly_stream.emit_final_hours(m.spark, layout, hourly_stream.FLUSH_BATCH, flush=True)
     return hourly_stream.read_output(m.spark, layout)
+
+
+def sales_by_state_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly revenue, sales and distinct buyers per customer state."""
+    return reports.sales_by_state_month(_model(spark, raw_dir).sales_detail)

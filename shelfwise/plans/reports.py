@@ -222,3 +222,11 @@ def monthly_sales_measures(detail: DataFrame) -> DataFrame:
                                     "active_days", "revenue_per_active_day"],
                            by=[F.trunc("sale_date", "month").alias("month"), "channel"])
             .orderBy("month", "channel"))
+
+
+def sales_by_state_month(detail: DataFrame) -> DataFrame:
+    """Revenue, sales and distinct buyers per calendar month and customer state,
+    for regional trend charts; sales of unknown customers form the NULL state."""
+    return (slice_measures(detail, ["revenue", "sale_count", "unique_customers"],
+                           by=[F.trunc("sale_date", "month").alias("month"), "state"])
+            .orderBy("month", F.col("state").asc_nulls_last()))

@@ -559,6 +559,11 @@ FROM quotes q LEFT JOIN catalog c ON q.product_id = c.product_id
 GROUP BY q.product_id HAVING count(DISTINCT q.competitor) < 4""",
     "shared_product_names": """
 SELECT product_name, count(*) AS products FROM products GROUP BY product_name HAVING count(*) > 1""",
+    "sales_by_state_month": """
+SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month, state,
+       CAST(sum(revenue) AS DECIMAL(18,2)) AS revenue, count(*) AS sale_count,
+       count(DISTINCT customer_id) AS unique_customers
+FROM sales_detail GROUP BY 1, 2""",
     "stream_sales_upsert": "SELECT * FROM sales",
     "stream_hourly_sales": """
 SELECT date_trunc('hour', sold_at) AS hour_start, channel, count(*) AS sale_count,
