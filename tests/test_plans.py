@@ -41,3 +41,18 @@ def test_period_filter_reaches_the_scan_of_the_published_detail(spark, data_dir)
     assert "LessThanOrEqual(sale_date,2025-12-31)" in pushed
     assert "EqualTo(channel,online)" in pushed
     assert "ReadSchema: struct<sale_date:date,channel:string,quantity:bigint,revenue:decimal(18,2)>" in plan
+
+
+def test_wide_table_files_hold_disjoint_date_ranges(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from shelfwise.sources.lake import clustered
+    m = Retail(spark, f"{data_dir}/sf0.01")
+    lake = Lake(spark, tempfile.mkdtemp(prefix="lake-"), "layout")
+    laid_out = clustered(m.sales_detail, ["sale_date"], ["sale_id"], partitions=6)
+    stored = lake.publish(laid_out, MART, "sales_detail", marts.SALES_DETAIL)
+    ranges = sorted((r["lo"], r["hi"]) for r in stored.groupBy(F.input_file_name().alias("f"))
+                    .agg(F.min("sale_date").alias("lo"), F.max("sale_date").alias("hi")).collect())
+    assert len(ranges) > 1
+    for (_, hi), (lo, _) in zip(ranges, ranges[1:]):
+        assert hi <= lo
