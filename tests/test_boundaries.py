@@ -325,3 +325,18 @@ def test_expectations_count_null_predicates_as_violations(spark):
     assert expectation_rows(df, "sales", rules).first()["violations"] == 2
     with pytest.raises(ExpectationError, match="channel_valid"):
         check(df, "sales", rules)
+
+
+def test_results_do_not_depend_on_input_order_or_partitioning(spark, data_dir):
+    raw_dir = f"{data_dir}/sf0.001"
+    raw_sales = spark.read.parquet(f"{raw_dir}/raw_sales.parquet")
+    raw_products = spark.read.parquet(f"{raw_dir}/raw_products.parquet")
+    results = []
+    for sales_in, products_in in ((raw_sales.coalesce(1), raw_products.coalesce(1)),
+                                  (raw_sales.repartition(7).orderBy(F.rand(5)),
+                                   raw_products.repartition(5).orderBy(F.rand(9)))):
+        catalog = cleanse.catalog_base(products_in)
+        sales = cleanse.clean_sales(sales_in, catalog)
+        by_product = marts.sales_by_product(sales, cleanse.clean_products(products_in))
+        results.append((sorted(sales.collect()), sorted(by_product.collect())))
+    assert results[0] == results[1]
