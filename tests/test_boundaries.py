@@ -340,3 +340,21 @@ def test_results_do_not_depend_on_input_order_or_partitioning(spark, data_dir):
         by_product = marts.sales_by_product(sales, cleanse.clean_products(products_in))
         results.append((sorted(sales.collect()), sorted(by_product.collect())))
     assert results[0] == results[1]
+
+
+def test_dedupe_of_a_hot_key_matches_brute_force(spark):
+    import random
+    rng = random.Random(11)
+    rows = []
+    for i in range(3000):
+        key = "HOT" if i % 3 == 0 else (None if i % 50 == 1 else f"K{i % 400}")
+        rows.append((key, rng.randint(0, 40), rng.choice(["a", "b", None])))
+    df = spark.createDataFrame(rows, "key string, version int, tag string").repartition(6)
+    got = {r["key"]: (r["version"], r["tag"]) for r in
+           dedupe_by_key(df, ["key"], [desc("version"), asc("tag")]).collect()}
+    expected = {}
+    for key, version, tag in rows:
+        rank = (-version, tag is None, tag or "")
+        if key not in expected or rank < expected[key][0]:
+            expected[key] = (rank, (version, tag))
+    assert got == {k: v for k, (_, v) in expected.items()}
