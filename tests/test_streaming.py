@@ -132,3 +132,22 @@ def test_hourly_counts_first_landed_on_time_records_once(spark):
                    (h(6, 1), "online"): (1, 4, D("8.00"))}
     assert hourly.read_output(spark, layout).count() == len(got)
     assert 0 < emitted_early < len(got)
+
+
+def test_hourly_restart_gives_the_same_hours(spark):
+    cat = catalog(spark)
+    results = []
+    for stops in ([4], [1, 3, 4]):
+        landing, state = tempfile.mkdtemp(), tempfile.mkdtemp()
+        layout = hourly.HourlyLayout(state, lateness_hours=48)
+        landed = 0
+        for stop in stops:
+            while landed < stop:
+                land(landing, LANDINGS[landed], f"{landed}.parquet")
+                landed += 1
+            q = hourly.start_hourly(spark, source(spark, landing), cat, layout)
+            q.awaitTermination()
+            assert q.exception() is None
+        hourly.emit_final_hours(spark, layout, hourly.FLUSH_BATCH, flush=True)
+        results.append(sorted(hourly.read_output(spark, layout).collect()))
+    assert results[0] == results[1] and len(results[0]) == 5
