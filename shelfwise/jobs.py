@@ -81,18 +81,22 @@ def expectation_report(spark: SparkSession, raw_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- marts
 
 def sales_by_time(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Hourly sales mart: totals and distinct customers per sale date, hour and channel."""
     return _mart_job(spark, raw_dir, "sales_by_time")
 
 
 def sales_by_product(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Product sales mart: totals, mean ticket and revenue ranks per sold product id."""
     return _mart_job(spark, raw_dir, "sales_by_product")
 
 
 def customer_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customer mart: purchase profile, revenue segment and rank per registered customer."""
     return _mart_job(spark, raw_dir, "customer_segments")
 
 
 def sales_detail(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Wide sales table with product and customer attributes, laid out by sale date."""
     m = _model(spark, raw_dir)
     lake = refresh_plan.default_lake(m.spark)
     laid_out = clustered(m.sales_detail, ["sale_date"], ["sale_id"])
@@ -100,10 +104,12 @@ def sales_detail(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def price_competitiveness(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Pricing mart: market statistics, gaps and position per quoted catalog product."""
     return _mart_job(spark, raw_dir, "price_competitiveness")
 
 
 def quality_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Seven data-quality rules with affected rows and sales revenue."""
     return _mart_job(spark, raw_dir, "quality_scorecard")
 
 
@@ -140,10 +146,12 @@ def quality_check_report(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def revenue_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Revenue of each mart against the cleaned sales, to the cent."""
     return quality.revenue_reconciliation(_all_tables(_model(spark, raw_dir)))
 
 
 def key_uniqueness_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Repeats and NULLs in the declared keys of the cleaned tables and marts."""
     return quality.key_uniqueness_report(_all_tables(_model(spark, raw_dir)))
 
 
@@ -160,200 +168,246 @@ def documented_columns_report(spark: SparkSession, raw_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- dashboards
 
 def sales_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Revenue, sales, average ticket and units of the selected period and channels."""
     return dashboards.sales_kpis(_model(spark, raw_dir).sales_detail)
 
 
 def daily_revenue_by_channel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Revenue per day and channel label for the sales trend chart."""
     return dashboards.daily_revenue_by_channel(_model(spark, raw_dir).sales_detail)
 
 
 def revenue_by_channel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Revenue and sales per channel label."""
     return dashboards.revenue_by_channel(_model(spark, raw_dir).sales_detail)
 
 
 def weekday_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Revenue per active day of each weekday, so longer weekdays are not favoured."""
     return dashboards.weekday_revenue(_model(spark, raw_dir).sales_detail)
 
 
 def revenue_by_hour(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Revenue and sales per UTC hour of day."""
     return dashboards.revenue_by_hour(_model(spark, raw_dir).sales_detail)
 
 
 def revenue_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Revenue per product category, the unregistered label included."""
     return dashboards.revenue_by_category(_model(spark, raw_dir).sales_detail)
 
 
 def top_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The ten products with the highest revenue in the selection."""
     return dashboards.top_products(_model(spark, raw_dir).sales_detail)
 
 
 def dashboard_filter_values(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Distinct values offered by each dashboard filter control."""
     m = _model(spark, raw_dir)
     return dashboards.dashboard_filter_values(m.sales_detail, m.customer_segments,
                                               m.price_competitiveness)
 
 
 def customer_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customers, VIP customers, VIP share of revenue and average ticket."""
     return dashboards.customer_kpis(_model(spark, raw_dir).customer_segments)
 
 
 def segment_breakdown(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customers and revenue per segment, VIP first."""
     return dashboards.segment_breakdown(_model(spark, raw_dir).customer_segments)
 
 
 def revenue_by_region(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Revenue and customers per customer region."""
     return dashboards.revenue_by_region(_model(spark, raw_dir).customer_segments)
 
 
 def customer_ranking(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every customer with the stored revenue rank, no row limit."""
     return dashboards.customer_ranking(_model(spark, raw_dir).customer_segments)
 
 
 def pricing_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monitored products, confirmed priciest-in-market products and their revenue, suspect products."""
     return dashboards.pricing_kpis(_model(spark, raw_dir).price_competitiveness)
 
 
 def position_breakdown(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Products per market position, confirmed or suspect."""
     return dashboards.position_breakdown(_model(spark, raw_dir).price_competitiveness)
 
 
 def category_price_gap(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Mean gap against the market mean per category, suspect products left out."""
     return dashboards.category_price_gap(_model(spark, raw_dir).price_competitiveness)
 
 
 def pricing_action_list(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Products priced above every competitor, as a repricing worklist."""
     return dashboards.pricing_action_list(_model(spark, raw_dir).price_competitiveness)
 
 
 # ---------------------------------------------------------------- analyst reports
 
 def ticket_by_segment(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customers, purchases, revenue and average ticket per segment."""
     return reports.ticket_by_segment(_model(spark, raw_dir).customer_segments)
 
 
 def segment_share(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The VIP segment's customers and revenue against all customer revenue."""
     return reports.segment_share(_model(spark, raw_dir).customer_segments, C.VIP)
 
 
 def region_category_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sales, revenue, ticket and distinct customers per region and category."""
     return reports.region_category_sales(_model(spark, raw_dir).sales_detail)
 
 
 def region_segment_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customers, purchases, revenue and zero-safe ticket per region and segment."""
     return reports.region_segment_summary(_model(spark, raw_dir).customer_segments)
 
 
 def above_market_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Products above the market mean, confirmed and suspect, with a total row."""
     return reports.above_market_summary(_model(spark, raw_dir).price_competitiveness)
 
 
 def quality_impact(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Scorecard rules with affected revenue as a percentage of all revenue."""
     m = _model(spark, raw_dir)
     return reports.quality_impact(m.quality_scorecard, m.sales_detail)
 
 
 def best_hours(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The ten best hours of day by revenue."""
     return reports.best_hours(_model(spark, raw_dir).sales_detail)
 
 
 def best_states(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The ten customer states with the most revenue."""
     return reports.best_states(_model(spark, raw_dir).sales_detail)
 
 
 def vip_channel_preference(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How VIP customers buy per channel."""
     return reports.vip_channel_preference(_model(spark, raw_dir).sales_detail)
 
 
 def customers_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Registered customers, buyers and revenue per state."""
     return reports.customers_by_state(_model(spark, raw_dir).customer_segments)
 
 
 def categories_above_market(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Categories priced above the market mean, with and without suspect products."""
     return reports.categories_above_market(_model(spark, raw_dir).price_competitiveness)
 
 
 def suspect_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Products whose competitor quotes need confirming."""
     m = _model(spark, raw_dir)
     return reports.suspect_products(m.price_competitiveness, m.quotes)
 
 
 def top_sellers_above_market(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Of the ten best-selling products, those priced above the market mean."""
     m = _model(spark, raw_dir)
     return reports.top_sellers_above_market(m.sales_by_product, m.price_competitiveness, 10)
 
 
 def weekday_leaders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per weekday: total, active days and daily mean, marking the leaders."""
     return reports.weekday_leaders(_model(spark, raw_dir).sales_by_time)
 
 
 def category_leaders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The best-selling product of each category and its share of the category."""
     return reports.category_leaders(_model(spark, raw_dir).sales_by_product)
 
 
 def price_band_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Catalog products per price band and category with list-price statistics."""
     return reports.price_band_distribution(_model(spark, raw_dir).products)
 
 
 def monthly_sales_measures(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The named sales measures per calendar month and channel."""
     return reports.monthly_sales_measures(_model(spark, raw_dir).sales_detail)
 
 
 # ---------------------------------------------------------------- audits
 
 def raw_layer_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows, distinct keys, NULL keys and repeated rows per raw table."""
     m = _model(spark, raw_dir)
     return audits.raw_layer_profile({n: m.raw(n) for n in R.RAW_TABLES})
 
 
 def late_arrivals_by_day(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How late sale records land after the sale, per sale date."""
     return audits.late_arrivals_by_day(_model(spark, raw_dir).raw(R.RAW_SALES))
 
 
 def sales_corrections_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sale ids delivered with different content: versions and what changed."""
     return audits.sales_corrections_report(_model(spark, raw_dir).raw(R.RAW_SALES))
 
 
 def unknown_customer_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sales to customer ids missing from the register, per id."""
     m = _model(spark, raw_dir)
     return audits.unknown_customer_sales(m.sales, m.customers)
 
 
 def unregistered_product_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sales of product ids missing from the catalog, per id."""
     return audits.unregistered_product_sales(_model(spark, raw_dir).sales)
 
 
 def early_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Products sold before their registration time."""
     m = _model(spark, raw_dir)
     return audits.early_sales(m.sales, m.catalog)
 
 
 def brand_mismatch_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Products whose names cite another catalog brand, with those brands."""
     return audits.brand_mismatch_products(_model(spark, raw_dir).products)
 
 
 def suspect_quotes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Competitor quotes below 60% of our price, with the ratio."""
     m = _model(spark, raw_dir)
     return audits.suspect_quotes(m.quotes, m.catalog)
 
 
 def thin_coverage_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Quoted product ids monitored by fewer than four competitors."""
     m = _model(spark, raw_dir)
     return audits.thin_coverage_products(m.quotes, m.catalog)
 
 
 def shared_product_names(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Product names used by more than one catalog product."""
     return audits.shared_product_names(_model(spark, raw_dir).catalog)
 
 
 def titled_customer_names(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customers whose registered name began with a courtesy title."""
     return audits.titled_customer_names(_model(spark, raw_dir).customers)
 
 
 def approx_unique_customers_by_day(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Estimated distinct buyers per sale date and channel (bounded memory)."""
     return audits.approx_unique_customers_by_day(_model(spark, raw_dir).sales)
 
 
 def approx_customer_reach_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Estimated distinct customers per category and channel (bounded memory)."""
     return audits.approx_customer_reach_by_category(_model(spark, raw_dir).sales_detail)
 
 
