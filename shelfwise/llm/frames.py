@@ -45,11 +45,12 @@ def row_key(id_col: str, text_col: str) -> list[Column]:
     return [F.xxhash64(F.col(id_col)).alias("k1"), F.xxhash64(F.col(text_col)).alias("k2")]
 
 
-def join_facts(rows: DataFrame, facts: DataFrame, key: str, spread: int = 8) -> DataFrame:
+def join_facts(rows: DataFrame, facts: DataFrame, key: str, spread: int = 2) -> DataFrame:
     """Inner join with ``facts``, which hold one row per key.
 
-    The rows of one key are dealt to ``spread`` tasks, each with its own copy of
-    the fact, so a key that holds a large share of the rows is not one task's work.
+    The rows of one key are dealt to ``spread`` parts, each with its own copy of the fact. As both
+    sides are dealt anew for it, adaptive execution can split a part further when a key holds
+    a large share of the rows.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(spread)).cast("int"))
     copies = facts.withColumn("_salt", F.explode(F.lit(list(range(spread)))))

@@ -1,6 +1,6 @@
 """Lines that repeat across a corpus, exactly or with small changes.
 
-A line is the set of its runs of 20 characters that begin at a word. The three smallest
+A line is the set of its runs of 32 characters that begin at a word. The three smallest
 and the three largest hashes of that set are its MinHash values under two orders; each names a
 bucket, so two lines that share three quarters of their runs meet with a probability over
 0.999. Links are confirmed on the full sets and joined to groups, and one line
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from .frames import durable, join_facts, row_key
 from .similar import similar_groups
 
-RUN_CHARS = 20
+RUN_CHARS = 32
 SHARED_PERCENT = 75
 _SMALLEST = 3
 
