@@ -68,10 +68,8 @@ class Settings:
     brand_mismatch_rate_ceiling: float = 0.10
     lateness_hours: int = 48
     late_after_hours: int = 24
-    top_k: int = 10
     environment: str = "dev"
     mart_partitions: int | None = None
-    extra: dict = field(default_factory=dict, compare=False)
 
 
 DEFAULT = Settings()

@@ -15,10 +15,9 @@ def _col(c: Column | str) -> Column:
 
 
 def price_band(price: Column | str, settings: C.Settings = C.DEFAULT) -> Column:
-    """PREMIUM strictly above 1000, MID strictly above 500, else BASIC; NULL stays NULL."""
+    """PREMIUM strictly above 1000, MID strictly above 500, else BASIC, also for NULL."""
     p = _col(price)
-    return (F.when(p.isNull(), F.lit(None).cast("string"))
-            .when(p > F.lit(settings.premium_above), C.PREMIUM)
+    return (F.when(p > F.lit(settings.premium_above), C.PREMIUM)
             .when(p > F.lit(settings.mid_above), C.MID)
             .otherwise(C.BASIC))
 

@@ -10,6 +10,7 @@ lazily and leave planning to Catalyst.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from . import config as C
 from .plans import audits, dashboards, marts, quality, reports
@@ -19,7 +20,7 @@ from .sources import raw as R
 from .streaming import hourly as hourly_stream
 from .streaming import upsert as upsert_stream
 from .streaming.state import source_key
-from .sources.lake import apply_contract, clustered
+from .sources.lake import clustered
 
 
 def _model(spark: SparkSession, raw_dir: str) -> Retail:
@@ -126,23 +127,23 @@ def _all_tables(m: Retail) -> dict[str, DataFrame]:
     return tables
 
 
+def _stored_report(m: Retail) -> DataFrame:
+    """The 22 checks over stored tables, column comments read from the catalog."""
+    lake = refresh_plan.default_lake(m.spark)
+    cleaned = {t: lake.overwrite(m.cleaned(t), refresh_plan.CLEAN, t) for t in quality.CLEANED_TABLES}
+    published = refresh_plan.publish_marts(lake, cleaned, m.settings)
+    return quality.check_report(cleaned | published, refresh_plan.catalog_comments(lake), m.settings)
+
+
 def run_quality_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The 22 table checks; reports every result, then raises naming the failures."""
     m = _model(spark, raw_dir)
-    tables = _all_tables(m)
-    declared = {name: apply_contract(tables[name], marts.CONTRACTS[name])
-                for name in quality.MART_TABLES}
-    report = quality.check_report(tables, quality.comments_from_schema(declared), m.settings)
-    return quality.run_checks(m.spark, report)
+    return quality.run_checks(m.spark, _stored_report(m))
 
 
 def quality_check_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The 22 table checks as a report, without raising."""
-    m = _model(spark, raw_dir)
-    tables = _all_tables(m)
-    declared = {name: apply_contract(tables[name], marts.CONTRACTS[name])
-                for name in quality.MART_TABLES}
-    return quality.check_report(tables, quality.comments_from_schema(declared), m.settings)
+    return _stored_report(_model(spark, raw_dir))
 
 
 def revenue_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -205,23 +206,23 @@ def top_products(spark: SparkSession, raw_dir: str) -> DataFrame:
 def dashboard_filter_values(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Distinct values offered by each dashboard filter control."""
     m = _model(spark, raw_dir)
-    return dashboards.dashboard_filter_values(m.sales_detail, m.customer_segments,
+    return dashboards.dashboard_filter_values(m.sales_detail, m.customer_profiles,
                                               m.price_competitiveness)
 
 
 def customer_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Customers, VIP customers, VIP share of revenue and average ticket."""
-    return dashboards.customer_kpis(_model(spark, raw_dir).customer_segments)
+    return dashboards.customer_kpis(_model(spark, raw_dir).customer_profiles)
 
 
 def segment_breakdown(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Customers and revenue per segment, VIP first."""
-    return dashboards.segment_breakdown(_model(spark, raw_dir).customer_segments)
+    return dashboards.segment_breakdown(_model(spark, raw_dir).customer_profiles)
 
 
 def revenue_by_region(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Revenue and customers per customer region."""
-    return dashboards.revenue_by_region(_model(spark, raw_dir).customer_segments)
+    return dashboards.revenue_by_region(_model(spark, raw_dir).customer_profiles)
 
 
 def customer_ranking(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -253,12 +254,12 @@ def pricing_action_list(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def ticket_by_segment(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Customers, purchases, revenue and average ticket per segment."""
-    return reports.ticket_by_segment(_model(spark, raw_dir).customer_segments)
+    return reports.ticket_by_segment(_model(spark, raw_dir).customer_profiles)
 
 
 def segment_share(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The VIP segment's customers and revenue against all customer revenue."""
-    return reports.segment_share(_model(spark, raw_dir).customer_segments, C.VIP)
+    return reports.segment_share(_model(spark, raw_dir).customer_profiles, C.VIP)
 
 
 def region_category_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -268,7 +269,7 @@ def region_category_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def region_segment_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Customers, purchases, revenue and zero-safe ticket per region and segment."""
-    return reports.region_segment_summary(_model(spark, raw_dir).customer_segments)
+    return reports.region_segment_summary(_model(spark, raw_dir).customer_profiles)
 
 
 def above_market_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -299,7 +300,7 @@ def vip_channel_preference(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def customers_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Registered customers, buyers and revenue per state."""
-    return reports.customers_by_state(_model(spark, raw_dir).customer_segments)
+    return reports.customers_by_state(_model(spark, raw_dir).customer_profiles)
 
 
 def categories_above_market(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -416,16 +417,27 @@ def approx_customer_reach_by_category(spark: SparkSession, raw_dir: str) -> Data
 # ---------------------------------------------------------------- streams
 
 def _stream_root(spark: SparkSession, raw_dir: str, name: str) -> str:
+    """Where a stream over the landed sales keeps its state.
+
+    A folder of part files grows, and the stream goes on where it stopped. A single file is
+    replaced as a whole at each landing, so its time and size are part of the name and
+    a new landing starts afresh.
+    """
     lake = refresh_plan.default_lake(spark)
     source = R.landed_path(raw_dir, R.RAW_SALES)
-    return f"{lake.root}/{lake.environment}/stream/{name}/{source_key(source)}"
+    single = (spark.read.format("binaryFile").load(source)
+              .where(F.col("path").endswith(f"/{R.RAW_SALES}.parquet")).select("modificationTime", "length").first())
+    version = "" if single is None else f"@{single[0].isoformat()}+{single[1]}"
+    return f"{lake.root}/{lake.environment}/stream/{name}/{source_key(source + version)}"
 
 
 def _sales_stream(m: Retail) -> DataFrame:
-    """Landed sale files read as a stream (here the folder's raw_sales file)."""
-    return (m.spark.readStream.schema(m.raw(R.RAW_SALES).schema)
-            .option("pathGlobFilter", f"{R.RAW_SALES}.parquet")
-            .parquet(m.raw_uri))
+    """The landed sales read as a stream, whether one file or a folder of part files.
+
+    A stream takes a single file only by a pattern, hence the one-letter set at the end.
+    """
+    landed = R.landed_path(m.raw_uri, R.RAW_SALES)
+    return m.spark.readStream.schema(m.raw(R.RAW_SALES).schema).parquet(f"{landed[:-1]}[{landed[-1]}]")
 
 
 def _products_at_start(m: Retail) -> DataFrame:

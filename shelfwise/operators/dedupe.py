@@ -46,8 +46,12 @@ def _negated(c: Column, dtype: T.DataType) -> Column:
     raise TypeError(f"descending survivor order is not supported for {dtype.simpleString()}")
 
 
-def survivor_struct(df: DataFrame, order: Sequence[Order]) -> Column:
-    """A struct whose minimum is the first row under ``order`` (then the whole row)."""
+def _is_plain(o: Order) -> bool:
+    return isinstance(o.column, str) and not o.descending
+
+
+def survivor_struct(df: DataFrame, order: Sequence[Order], rest: Sequence[str]) -> Column:
+    """A struct whose minimum is the first row under ``order``, then under the ``rest`` of its columns."""
     fields: list[Column] = []
     for i, o in enumerate(order):
         c = F.col(o.column) if isinstance(o.column, str) else o.column
@@ -55,8 +59,7 @@ def survivor_struct(df: DataFrame, order: Sequence[Order]) -> Column:
         missing = c.isNull() if o.nulls_last else c.isNotNull()
         value = _negated(c, dtype) if o.descending else c
         fields += [missing.alias(f"_m{i}"), value.alias(f"_v{i}")]
-    fields.append(F.struct(*[F.col(f"`{n}`") for n in df.columns]).alias("_row"))
-    return F.struct(*fields)
+    return F.struct(*fields, F.lit(0).alias("_end"), *[F.col(f"`{n}`") for n in rest])
 
 
 def dedupe_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Order] = ()) -> DataFrame:
@@ -64,13 +67,12 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Order] = (
 
     The kept row is the first under ``order``; rows equal on ``order`` are
     split by all remaining columns, so the result never depends on input order
-    or partitioning.
+    or partitioning. Keys and ascending sort columns are carried once, and the keys
+    stay grouping columns, so Spark knows that they are unique and can drop joins nobody reads.
     """
     keys = list(keys)
-    kept = df.groupBy(*keys).agg(F.min(survivor_struct(df, order)).alias("_survivor"))
-    return kept.select(*[F.col(f"_survivor._row.`{n}`").alias(n) for n in df.columns])
-
-
-def latest_wins(df: DataFrame, keys: Sequence[str], order: Sequence[Order]) -> DataFrame:
-    """Alias of :func:`dedupe_by_key` for readability where the order is recency first."""
-    return dedupe_by_key(df, keys, order)
+    places = {o.column: f"_v{i}" for i, o in enumerate(order) if _is_plain(o)}
+    rest = [n for n in df.columns if n not in keys and n not in places]
+    kept = df.groupBy(*keys).agg(F.min(survivor_struct(df, order, rest)).alias("_survivor"))
+    return kept.select(*[F.col(f"`{n}`") if n in keys else F.col(f"_survivor.`{places.get(n, n)}`").alias(n)
+                         for n in df.columns])

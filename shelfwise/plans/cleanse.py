@@ -75,7 +75,7 @@ def clean_customers(raw_customers: DataFrame, states: DataFrame) -> DataFrame:
         asc("customer_name"), asc("state"), asc("country"), asc("registered_at")])
     states = states.select(
         F.col("code").alias("_code"), F.col("name").alias("state_name"),
-        F.col("region_name").alias("region"))
+        F.col("region_name").alias("region")).dropDuplicates(["_code"])
     cleaned = (kept
                .withColumn("original_name", F.col("customer_name"))
                .withColumn("customer_name", clean_person_name("customer_name"))
@@ -98,7 +98,8 @@ def parse_collected_at(text: F.Column) -> F.Column:
     optional fraction), in UTC. NULL stays NULL; text that does not parse
     fails the job, whatever the session's ANSI setting."""
     spaced = F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2})T", "$1 ")
-    parsed = F.try_to_timestamp(spaced, F.lit(COLLECTED_AT_FORMAT))
+    micros = F.regexp_replace(spaced, r"(\.\d{6})\d+$", "$1")  # a timestamp holds no finer digits
+    parsed = F.try_to_timestamp(micros, F.lit(COLLECTED_AT_FORMAT))
     failure = F.raise_error(F.concat(F.lit("unparsable collection time: "), text))
     return F.when(text.isNotNull() & parsed.isNull(), failure).otherwise(parsed)
 

@@ -208,7 +208,3 @@ def run_checks(spark: SparkSession, report: DataFrame) -> DataFrame:
     if any(status == "FAIL" for _, _, status in rows):
         raise QualityCheckError(rows)
     return spark.createDataFrame(rows, CHECK_SCHEMA)
-
-
-def mart_contract_names() -> dict[str, list[str]]:
-    return {name: list(contract) for name, contract in CONTRACTS.items()}

@@ -48,7 +48,7 @@ citations AS (
          '(?i)(^|{NOT_WORD})' || regexp_escape(b.cited_brand) || '($|{NOT_WORD})')),
 products AS (
   SELECT product_id, product_name, category, brand, list_price,
-         CASE WHEN list_price IS NULL THEN NULL WHEN list_price > 1000 THEN 'PREMIUM'
+         CASE WHEN list_price > 1000 THEN 'PREMIUM'
               WHEN list_price > 500 THEN 'MID' ELSE 'BASIC' END AS price_band,
          created_at,
          product_id IN (SELECT product_id FROM citations) AS brand_mismatch

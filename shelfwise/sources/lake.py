@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,14 +51,21 @@ class Lake:
 
     def overwrite(self, df: DataFrame, layer: str, name: str,
                   partition_by: Sequence[str] = ()) -> DataFrame:
-        """Full, idempotent replace of a table, schema included; returns the stored table."""
+        """Full, idempotent replace of a table, schema included; returns the stored table.
+
+        The rows go to a folder of their own first; only when they are complete does the name point
+        to them. A failed write leaves the table as it was. Folders of earlier versions stay.
+        """
         self.ensure_namespace(layer)
         full = self.table_name(layer, name)
-        self.spark.sql(f"DROP TABLE IF EXISTS {full}")
-        writer = df.write.mode("overwrite").format("parquet").option("path", self.location(layer, name))
+        version = uuid4().hex
+        staged = self.table_name(layer, f"{name}_{version}")
+        writer = df.write.format("parquet").option("path", f"{self.location(layer, name)}/{version}")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(full)
+        writer.saveAsTable(staged)
+        self.spark.sql(f"DROP TABLE IF EXISTS {full}")
+        self.spark.sql(f"ALTER TABLE {staged} RENAME TO {full}")
         return self.spark.table(full)
 
     def publish(self, df: DataFrame, layer: str, name: str, contract: Mapping[str, Column],

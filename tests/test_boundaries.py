@@ -115,17 +115,18 @@ def test_malformed_collection_time_fails_without_ansi(spark):
 
 def test_collection_time_formats(spark):
     df = spark.createDataFrame([("P1", "c", 1.0, t) for t in
-                                ("2025-12-30 06:08:49", "2025-12-30T06:08:49", "2025-12-30 06:08:49.5", None)],
+                                ("2025-12-30 06:08:49", "2025-12-30T06:08:49", "2025-12-30 06:08:49.5",
+                                 "2025-12-30T06:08:49.1234567", None)],
                                QUOTE_SCHEMA)
     got = [r[0] for r in df.select(cleanse.parse_collected_at(F.col("collected_at"))).collect()]
     assert got == [ts(2025, 12, 30, 6, 8, 49), ts(2025, 12, 30, 6, 8, 49),
-                   ts(2025, 12, 30, 6, 8, 49, 500000), None]
+                   ts(2025, 12, 30, 6, 8, 49, 500000), ts(2025, 12, 30, 6, 8, 49, 123456), None]
 
 
 def test_price_band_bounds(spark):
     df = spark.createDataFrame([(D(v),) for v in ("500.00", "500.01", "1000.00", "1000.01")] + [(None,)],
                                "p decimal(10,2)")
-    assert [r[0] for r in df.select(price_band("p")).collect()] == ["BASIC", "MID", "MID", "PREMIUM", None]
+    assert [r[0] for r in df.select(price_band("p")).collect()] == ["BASIC", "MID", "MID", "PREMIUM", "BASIC"]
 
 
 def test_segment_bounds(spark):

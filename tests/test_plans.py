@@ -3,6 +3,7 @@ and mart plans, and dashboard filters pushed into the Parquet scan."""
 
 import tempfile
 
+from shelfwise import jobs
 from shelfwise.plans import dashboards, marts
 from shelfwise.plans.model import Retail
 from shelfwise.sources.lake import MART, Lake
@@ -56,3 +57,9 @@ def test_wide_table_files_hold_disjoint_date_ranges(spark, data_dir):
     assert len(ranges) > 1
     for (_, hi), (lo, _) in zip(ranges, ranges[1:]):
         assert hi <= lo
+
+
+def test_sales_figures_join_no_table_whose_columns_they_do_not_use(spark, data_dir):
+    for report in (jobs.sales_kpis, jobs.revenue_by_hour):
+        plan = report(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+        assert "Join" not in plan

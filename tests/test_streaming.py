@@ -9,6 +9,7 @@ from decimal import Decimal as D
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from shelfwise import jobs
 from shelfwise.plans import cleanse
 from shelfwise.streaming import hourly, upsert
 
@@ -151,3 +152,36 @@ def test_hourly_restart_gives_the_same_hours(spark):
         hourly.emit_final_hours(spark, layout, hourly.FLUSH_BATCH, flush=True)
         results.append(sorted(hourly.read_output(spark, layout).collect()))
     assert results[0] == results[1] and len(results[0]) == 5
+
+
+def _landed_copy(spark, data_dir, folder, rows, as_folder):
+    """The small sample's feeds in a new folder, with so many raw sales, in one file or a folder of files."""
+    for name in ("raw_products", "raw_customers", "raw_competitor_prices", "raw_states"):
+        os.symlink(os.path.join(data_dir, "sf0.001", f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    land_sales(data_dir, folder, rows, as_folder)
+
+
+def land_sales(data_dir, folder, rows, as_folder):
+    table = pq.read_table(os.path.join(data_dir, "sf0.001", "raw_sales.parquet")).slice(0, rows)
+    target = os.path.join(folder, "raw_sales.parquet")
+    if as_folder:
+        os.makedirs(target)
+        pq.write_table(table.slice(0, rows // 2), os.path.join(target, "part-0.parquet"))
+        pq.write_table(table.slice(rows // 2), os.path.join(target, "part-1.parquet"))
+    else:
+        pq.write_table(table, target)
+
+
+def test_streams_read_a_folder_of_part_files(spark, data_dir):
+    folder = tempfile.mkdtemp(prefix="landing-")
+    _landed_copy(spark, data_dir, folder, 600, as_folder=True)
+    assert sorted(jobs.stream_sales_upsert(spark, folder).collect()) == sorted(jobs.clean_sales(spark, folder).collect())
+    assert jobs.stream_hourly_sales(spark, folder).count() > 0
+
+
+def test_a_replaced_file_is_read_anew(spark, data_dir):
+    folder = tempfile.mkdtemp(prefix="landing-")
+    _landed_copy(spark, data_dir, folder, 300, as_folder=False)
+    first = jobs.stream_sales_upsert(spark, folder).count()
+    land_sales(data_dir, folder, 700, as_folder=False)
+    assert jobs.stream_sales_upsert(spark, folder).count() == jobs.clean_sales(spark, folder).count() > first
