@@ -66,17 +66,18 @@ def fit(labels: np.ndarray, documents: list[np.ndarray], steps: int = 300, decay
     share = labels.mean() if len(labels) else 0.0
     if share in (0.0, 1.0):
         return ToxicityModel(np.zeros(size), 30.0 if share else -30.0)
-    lengths = np.array([len(d) for d in documents])
-    places = np.concatenate(documents).astype(np.int64)
-    own = np.repeat(np.arange(len(documents)), lengths)
-    toxic = (np.bincount(places[labels[own] == 1], minlength=size) + 1) / (labels.sum() + 2)
-    clean = (np.bincount(places[labels[own] == 0], minlength=size) + 1) / ((1 - labels).sum() + 2)
+    counts = np.ones((2, size))
+    for label, places in zip(labels, documents, strict=True):
+        counts[label, places.astype(np.int64)] += 1
+    kinds = np.array([(1 - labels).sum(), labels.sum()])
+    clean, toxic = counts / (kinds + 2)[:, None]
     ratio = np.log(toxic / clean)
-    clear = np.abs(toxic - clean) / np.sqrt(toxic / labels.sum() + clean / (1 - labels).sum())
+    clear = np.abs(toxic - clean) / np.sqrt(toxic / kinds[1] + clean / kinds[0])
     ratio[np.argsort(-clear, kind="stable")[FIT_PLACES:]] = 0
-    used = ratio[places] != 0
-    places, own = places[used], own[used]
-    value = ratio[places] / np.sqrt(np.maximum(1, lengths))[own]
+    used = [places[ratio[places.astype(np.int64)] != 0].astype(np.int64) for places in documents]
+    own = np.repeat(np.arange(len(used)), [len(places) for places in used])
+    places = np.concatenate(used)
+    value = ratio[places] / np.sqrt([max(1, len(d)) for d in documents])[own]
     # both kinds weigh the same, and momentum speeds up plain gradient steps
     importance = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share)) / len(labels)
     rate = 4 / (np.bincount(own, value ** 2).max() + 1)
