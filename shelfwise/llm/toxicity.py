@@ -66,15 +66,16 @@ def fit(labels: np.ndarray, documents: list[np.ndarray], steps: int = 300, decay
     share = labels.mean() if len(labels) else 0.0
     if share in (0.0, 1.0):
         return ToxicityModel(np.zeros(size), 30.0 if share else -30.0)
+    documents = [np.asarray(places, np.int64) for places in documents]
     counts = np.ones((2, size))
     for label, places in zip(labels, documents, strict=True):
-        counts[label, places.astype(np.int64)] += 1
+        counts[label, places] += 1
     kinds = np.array([(1 - labels).sum(), labels.sum()])
     clean, toxic = counts / (kinds + 2)[:, None]
     ratio = np.log(toxic / clean)
     clear = np.abs(toxic - clean) / np.sqrt(toxic / kinds[1] + clean / kinds[0])
     ratio[np.argsort(-clear, kind="stable")[FIT_PLACES:]] = 0
-    used = [places[ratio[places.astype(np.int64)] != 0].astype(np.int64) for places in documents]
+    used = [places[ratio[places] != 0] for places in documents]
     own = np.repeat(np.arange(len(used)), [len(places) for places in used])
     places = np.concatenate(used)
     value = ratio[places] / np.sqrt([max(1, len(d)) for d in documents])[own]
