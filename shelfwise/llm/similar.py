@@ -3,8 +3,8 @@
 Items that fall into one bucket are candidates. Comparing all of them with each
 other would cost the square of the bucket, so a bucket elects one centre and only
 the pairs (centre, member) are checked on the full sets. Where that leaves a bucket
-in several groups, it elects more centres, 64 times as many in each round, and
-these are compared with the members still apart from them. The rounds end when
+in several groups, it elects more centres, eight in the second round and 64 times as
+many in each one after it, and these are compared with the members still apart from them. The rounds end when
 every bucket is either one group or has had all its members as centres, so no
 pair of a bucket that could join two groups is left out.
 """
@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from .components import connected_components
 from .frames import durable, join_facts
 
-_MORE_CENTRES = 64
-
 
 def crowded(keys: DataFrame) -> DataFrame:
     """The rows (key, node) of the buckets that hold more than one item."""
@@ -77,4 +75,4 @@ def similar_groups(keys: DataFrame, sets_of: Callable[[DataFrame], DataFrame], p
         moved = connected_components(_confirmed(pairs, sets, percent))
         labels = durable(labels.join(moved.toDF("root", "to"), "root", "left")
                          .select("node", F.coalesce("to", "root").alias("root")))
-        before, centres = centres, centres * _MORE_CENTRES
+        before, centres = centres, 8 if centres == 1 else centres * 64
