@@ -66,7 +66,6 @@ def fit(labels: np.ndarray, documents: list[np.ndarray], steps: int = 300, decay
     share = labels.mean() if len(labels) else 0.0
     if share in (0.0, 1.0):
         return ToxicityModel(np.zeros(size), 30.0 if share else -30.0)
-    documents = [np.asarray(places, np.int64) for places in documents]
     counts = np.ones((2, size))
     for label, places in zip(labels, documents, strict=True):
         counts[label, places] += 1
@@ -104,8 +103,8 @@ def train(docs: DataFrame, labels: DataFrame, use: Column, target: str = "toxic"
                                              names=["label", "places"])
 
     found = (labelled_sample(docs, labels, target, use, rows)
-             .mapInArrow(placed, "label int, places array<int>").toPandas())
-    return fit(found["label"].to_numpy(), list(found["places"]))
+             .mapInArrow(placed, "label int, places array<int>").toArrow())
+    return fit(found["label"].to_numpy(), [places.values.to_numpy() for places in found["places"]])
 
 
 def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
