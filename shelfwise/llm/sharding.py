@@ -49,7 +49,8 @@ def shuffled_shards(docs: DataFrame, shards: int = 16, seed: int = 0, text_col:
     offsets = written.groupBy("_bucket").count().select(
         "_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
     position = F.col("_before") + F.col("_place")
-    return (written.join(offsets, "_bucket")
+    # one row for each bucket, that is 16 bytes for 32 MB of text
+    return (written.join(F.broadcast(offsets), "_bucket")
             .withColumns({"shard": F.pmod(position, F.lit(shards)).cast("int"),
                           "slot": F.floor(position / shards).cast("long")})
             .drop("_bucket", "_place", "_before"))
