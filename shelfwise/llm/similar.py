@@ -3,10 +3,10 @@
 Items that fall into one bucket are candidates. Comparing all of them with each
 other would cost the square of the bucket, so a bucket elects one centre and only
 the pairs (centre, member) are checked on the full sets. Where that leaves a bucket
-in several groups, it elects more centres, eight in the second round and 64 times as
-many in each one after it, and these are compared with the members still apart from them. The rounds end when
-every bucket is either one group or has had all its members as centres, so no
-pair of a bucket that could join two groups is left out.
+in several groups, it elects more centres, eight at first and then far more, and these are
+compared with the members that are still apart from them and that were no centres
+themselves. The rounds end when every bucket is either one group or has had all its
+members as centres, so no pair of a bucket that could join two groups is left out.
 """
 
 from __future__ import annotations
@@ -21,13 +21,13 @@ from .frames import durable, join_facts
 
 
 def crowded(keys: DataFrame) -> DataFrame:
-    """The rows (key, node) of the buckets that hold more than one item."""
-    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    """The rows (key, node) of the buckets that hold more than one item, with their number of items ``n``."""
+    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     return join_facts(keys, shared, "key")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b, root_a, root_b) whose sets share ``percent`` of their union."""
+    """The pairs (a, b) whose sets share ``percent`` of their union."""
     sizes = sets.select("node", F.size("shingles").alias("n"))
     near = (pairs.join(sizes.toDF("a", "na"), "a").join(sizes.toDF("b", "nb"), "b")
             .where(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")))
@@ -36,7 +36,20 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     common = F.size(F.array_intersect("sa", "sb"))
     return (both.withColumn("common", common)
             .where(F.expr(f"100 * common >= {percent} * (na + nb - common)"))
-            .select("root_a", "root_b"))
+            .select("a", "b"))
+
+
+def _linked(members: DataFrame, centres: DataFrame, percent: int) -> DataFrame:
+    """The pairs (root_a, root_b) of a centre and a member of its bucket that share ``percent`` of their union.
+
+    The sets travel with the rows and are compared inside the join, so pairs that fail never become rows.
+    """
+    a, b = centres.alias("a"), members.alias("b")
+    common = "size(array_intersect(a.shingles, b.shingles))"
+    return a.join(b, F.expr(f"""a.key = b.key and a.root <> b.root and (not b.chosen or a.node < b.node)
+        and 100 * least(size(a.shingles), size(b.shingles)) >= {percent} * greatest(size(a.shingles), size(b.shingles))
+        and (100 + {percent}) * {common} >= {percent} * (size(a.shingles) + size(b.shingles))""")).select(
+            F.col("a.root").alias("root_a"), F.col("b.root").alias("root_b"))
 
 
 def similar_groups(keys: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
@@ -45,34 +58,36 @@ def similar_groups(keys: DataFrame, sets_of: Callable[[DataFrame], DataFrame], p
     ``keys`` (key, node) names the buckets of each distinct item. ``sets_of`` gets the
     items (node) that need a comparison and returns their sets (node, shingles).
     """
-    buckets = durable(crowded(keys).withColumn("turn", F.xxhash64("node", "key")))
+    # an item has the same turn in all its buckets, so buckets with the same items elect the same centre
+    buckets = durable(crowded(keys).withColumn("turn", F.xxhash64("node")))
     sets = durable(sets_of(buckets.select("node").distinct()))
     labels = sets.select("node", F.col("node").alias("root"))
-    centres, before = 1, 0
+
+    def relabelled(links: DataFrame) -> DataFrame:
+        moved = connected_components(links)
+        return durable(labels.join(moved.toDF("root", "to"), "root", "left")
+                       .select("node", F.coalesce("to", "root").alias("root")))
+
+    first = buckets.groupBy("key").agg(F.min(F.struct("turn", "node")).alias("c")).select("key", F.col("c.node").alias("centre"))
+    pairs = join_facts(buckets.select("key", "node"), first, "key").where("node <> centre")
+    labels = relabelled(_confirmed(
+        pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct(), sets, percent))
+    before, centres = 1, 8
     while True:
-        members = buckets.join(labels, "node")
+        members = buckets.where("n > 2").join(labels, "node")
         apart = (members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
                  .where("low < high").select("key"))
         members = durable(join_facts(members, apart, "key"))
 
         def elected(n: int) -> DataFrame:
-            first = F.min(F.struct("turn", "node", "root")).alias("c")
-            return members.groupBy("key", F.pmod("turn", F.lit(n)).alias("part")).agg(first).select("key", "c.*")
-
-        new = elected(centres)
-        if before:
-            new = new.join(elected(before).select("key", "node"), ["key", "node"], "left_anti")
-        new = durable(new)
-        if new.isEmpty():
+            return (members.groupBy("key", F.pmod("turn", F.lit(n)).alias("part"))
+                    .agg(F.min(F.struct("turn", "node")).alias("c")).select("key", "c.node"))
+
+        chosen = elected(centres).withColumn("chosen", F.lit(True))
+        waiting = durable(members.join(elected(before), ["key", "node"], "left_anti")
+                          .join(chosen, ["key", "node"], "left").join(sets, "node")
+                          .select("key", "node", "root", F.coalesce("chosen", F.lit(False)).alias("chosen"), "shingles"))
+        if waiting.isEmpty():
             return labels
-        pairs = (members.join(new.select("key", F.col("node").alias("centre"), F.col("root").alias("centre_root")), "key")
-                 .where("root <> centre_root"))
-        swap = F.col("node") < F.col("centre")
-        pairs = pairs.select(
-            F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"),
-            F.when(swap, F.col("root")).otherwise(F.col("centre_root")).alias("root_a"),
-            F.when(swap, F.col("centre_root")).otherwise(F.col("root")).alias("root_b")).distinct()
-        moved = connected_components(_confirmed(pairs, sets, percent))
-        labels = durable(labels.join(moved.toDF("root", "to"), "root", "left")
-                         .select("node", F.coalesce("to", "root").alias("root")))
-        before, centres = centres, 8 if centres == 1 else centres * 64
+        labels = relabelled(_linked(waiting, waiting.where("chosen"), percent))
+        before, centres = centres, centres * 4096
