@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import config as C
-from .plans import audits, dashboards, marts, quality, reports
+from .plans import audits, dashboards, marts, quality, reports, trends
 from .plans import refresh as refresh_plan
 from .plans.model import Retail
 from .sources import raw as R
@@ -412,6 +412,39 @@ def approx_customer_reach_by_category(spark: SparkSession, raw_dir: str) -> Data
     return audits.approx_customer_reach_by_category(_model(spark, raw_dir).sales_detail)
 
 
+# ---------------------------------------------------------------- changes over time
+
+def customer_measures_by_first_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The named customer measures per month of first purchase: which months brought the best customers."""
+    return dashboards.customer_measures_by_first_month(_model(spark, raw_dir).customer_profiles)
+
+
+def pricing_measures_by_brand(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The named pricing measures per brand: which brands are priced above the market."""
+    return dashboards.pricing_measures_by_brand(_model(spark, raw_dir).price_competitiveness)
+
+
+def repeat_buyers_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Buyers per month and channel who had bought there in an earlier month."""
+    return trends.repeat_buyers_by_month(_model(spark, raw_dir).sales)
+
+
+def segment_milestones(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """When customers reached the upper revenue segments, and after how many purchases."""
+    m = _model(spark, raw_dir)
+    return trends.segment_milestones(m.sales, m.customers, m.settings)
+
+
+def competitor_price_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How each competitor moved its price between its two latest quotes."""
+    m = _model(spark, raw_dir)
+    return trends.competitor_price_changes(m.raw(R.RAW_COMPETITOR_PRICES), m.catalog)
+
+
+def quality_trend_by_day(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of rows with a data-quality problem per rule and day."""
+    m = _model(spark, raw_dir)
+    return trends.quality_trend_by_day(m.sales, m.quotes)
 
 
 # ---------------------------------------------------------------- streams
@@ -456,7 +489,7 @@ def stream_sales_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = _model(spark, raw_dir)
     layout = upsert_stream.UpsertLayout(_stream_root(m.spark, raw_dir, "sales_upsert"))
     _await(upsert_stream.start_upsert(m.spark, _sales_stream(m), _products_at_start(m), layout))
-    return upsert_stream.read_target(m.spark, layout)
+    return upsert_stream.read_target(m.spark, layout, m.sales.schema)
 
 
 def stream_hourly_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -464,7 +497,7 @@ def stream_hourly_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = _model(spark, raw_dir)
     layout = hourly_stream.HourlyLayout(_stream_root(m.spark, raw_dir, "hourly_sales"),
                                         m.settings.lateness_hours)
-    _await(hourly_stream.start_hourly(m.spark, _sales_stream(m), _products_at_start(m), layout))
+    _await(hourly_stream.start_hourly(m.spark, _sales_stream(m), layout))
     hourly_stream.emit_final_hours(m.spark, layout, hourly_stream.FLUSH_BATCH, flush=True)
     return hourly_stream.read_output(m.spark, layout)
 

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from .. import config as C
 from ..functions.labels import display_label, order_index, price_status
-from ..functions.measures import slice_measures
-from ..functions.money import AMOUNT, fraction, money_sum
+from ..functions.measures import CUSTOMER_MEASURES, PRICING_MEASURES, slice_measures
+from ..functions.money import fraction, money_sum
 from ..operators.filters import filter_multiselect, filter_period
 from ..operators.setops import stack_results
 from ..operators.topk import top_k
@@ -125,13 +125,14 @@ def top_products(detail: DataFrame, filters: SalesFilter = ALL_SALES, k: int = 1
 # ---------------------------------------------------------------- customer dashboard
 
 def customer_kpis(segments: DataFrame, filters: CustomerFilter = ALL_CUSTOMERS) -> DataFrame:
-    vip = F.col("segment") == C.VIP
-    return filters.apply(segments).agg(
-        F.count_distinct("customer_id").alias("customers"),
-        F.count_distinct(F.when(vip, F.col("customer_id"))).alias("vip_customers"),
-        fraction(F.sum(F.when(vip, F.col("revenue")).otherwise(F.lit(0))), F.sum("revenue"))
-        .alias("vip_revenue_share"),
-        fraction(F.sum("revenue"), F.sum("purchase_count")).alias("avg_ticket"))
+    return slice_measures(filters.apply(segments), ["customers", "vip_customers", "vip_revenue_share", "avg_ticket"],
+                          catalog=CUSTOMER_MEASURES)
+
+
+def customer_measures_by_first_month(segments: DataFrame, filters: CustomerFilter = ALL_CUSTOMERS) -> DataFrame:
+    """All customer measures per month of first purchase; customers who never bought form the NULL month."""
+    return slice_measures(filters.apply(segments), list(CUSTOMER_MEASURES),
+                          by=[F.trunc("first_purchase", "month").alias("first_month")], catalog=CUSTOMER_MEASURES)
 
 
 def segment_breakdown(segments: DataFrame, filters: CustomerFilter = ALL_CUSTOMERS) -> DataFrame:
@@ -161,13 +162,14 @@ def customer_ranking(segments: DataFrame, filters: CustomerFilter = ALL_CUSTOMER
 # ---------------------------------------------------------------- pricing dashboard
 
 def pricing_kpis(pricing: DataFrame, filters: PricingFilter = ALL_PRODUCTS) -> DataFrame:
-    confirmed_top = (F.col("price_position") == C.ABOVE_ALL) & ~F.col("has_suspect_price")
-    return filters.apply(pricing).agg(
-        F.count_distinct("product_id").alias("monitored_products"),
-        F.count_distinct(F.when(confirmed_top, F.col("product_id"))).alias("confirmed_above_all"),
-        F.sum(F.when(confirmed_top, F.col("revenue"))).cast(AMOUNT).alias("confirmed_above_all_revenue"),
-        F.count_distinct(F.when(F.col("has_suspect_price"), F.col("product_id")))
-        .alias("suspect_products"))
+    return slice_measures(filters.apply(pricing), ["products", "confirmed_above_all", "confirmed_above_all_revenue",
+                                                   "suspect_products"],
+                          catalog=PRICING_MEASURES).withColumnRenamed("products", "monitored_products")
+
+
+def pricing_measures_by_brand(pricing: DataFrame, filters: PricingFilter = ALL_PRODUCTS) -> DataFrame:
+    """All pricing measures per brand, spelled as in the catalog."""
+    return slice_measures(filters.apply(pricing), list(PRICING_MEASURES), by=["brand"], catalog=PRICING_MEASURES)
 
 
 def position_breakdown(pricing: DataFrame, filters: PricingFilter = ALL_PRODUCTS) -> DataFrame:

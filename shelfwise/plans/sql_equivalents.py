@@ -91,6 +91,13 @@ quotes AS (
            AS suspect_price
   FROM quote_ranked q LEFT JOIN catalog c ON q.product_id = c.product_id
   WHERE q.rn = 1),
+quote_times AS (
+  SELECT product_id, competitor, collected_at AS at,
+         min(CAST(CAST(competitor_price AS VARCHAR) AS DECIMAL(10,2))) AS price,
+         row_number() OVER (PARTITION BY product_id, competitor ORDER BY collected_at DESC) AS turn
+  FROM quote_parsed
+  WHERE product_id IS NOT NULL AND competitor IS NOT NULL AND competitor_price IS NOT NULL AND collected_at IS NOT NULL
+  GROUP BY product_id, competitor, collected_at),
 sale_ranked AS (
   SELECT *, row_number() OVER (PARTITION BY sale_id ORDER BY
     ingested_at DESC NULLS LAST, sold_at ASC NULLS LAST, customer_id ASC NULLS LAST,
@@ -564,6 +571,55 @@ SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month, state,
        CAST(sum(revenue) AS DECIMAL(18,2)) AS revenue, count(*) AS sale_count,
        count(DISTINCT customer_id) AS unique_customers
 FROM sales_detail GROUP BY 1, 2""",
+    "customer_measures_by_first_month": """
+SELECT CAST(date_trunc('month', first_purchase) AS DATE) AS first_month, count(DISTINCT customer_id) AS customers,
+       count(DISTINCT customer_id) FILTER (segment = 'VIP') AS vip_customers,
+       CAST(sum(revenue) AS DECIMAL(18,2)) AS revenue,
+       CAST(coalesce(sum(revenue) FILTER (segment = 'VIP'), 0) AS DOUBLE) / nullif(sum(revenue), 0) AS vip_revenue_share,
+       CAST(sum(revenue) AS DOUBLE) / nullif(sum(purchase_count), 0) AS avg_ticket
+FROM customer_segments GROUP BY 1""",
+    "pricing_measures_by_brand": """
+SELECT brand, count(DISTINCT product_id) AS products,
+       count(DISTINCT product_id) FILTER (price_position = 'ABOVE_ALL' AND NOT has_suspect_price) AS confirmed_above_all,
+       CAST(sum(revenue) FILTER (price_position = 'ABOVE_ALL' AND NOT has_suspect_price) AS DECIMAL(18,2))
+         AS confirmed_above_all_revenue,
+       count(DISTINCT product_id) FILTER (has_suspect_price) AS suspect_products,
+       avg(CAST(gap_vs_avg_pct AS DOUBLE)) / 100 AS market_gap
+FROM price_competitiveness GROUP BY brand""",
+    "repeat_buyers_by_month": """
+SELECT month, channel, count(DISTINCT customer_id) AS buyers,
+       count(DISTINCT customer_id) FILTER (month > first_month) AS repeat_buyers,
+       CAST(count(DISTINCT customer_id) FILTER (month > first_month) AS DOUBLE)
+         / nullif(count(DISTINCT customer_id), 0) AS repeat_rate
+FROM (SELECT *, min(month) OVER (PARTITION BY channel, customer_id) AS first_month
+      FROM (SELECT *, CAST(date_trunc('month', sale_date) AS DATE) AS month FROM sales WHERE sale_date IS NOT NULL))
+GROUP BY month, channel""",
+    "segment_milestones": """
+SELECT r.customer_id, c.region, min(sold_at) FILTER (running >= 17000) AS top_tier_at,
+       arg_min(purchases, sold_at) FILTER (running >= 17000) AS purchases_to_top_tier,
+       min(sold_at) FILTER (running >= 22000) AS vip_at,
+       arg_min(purchases, sold_at) FILTER (running >= 22000) AS purchases_to_vip
+FROM (SELECT customer_id, sold_at, sum(revenue) OVER w AS running, count(*) OVER w AS purchases
+      FROM sales WHERE sold_at IS NOT NULL
+      WINDOW w AS (PARTITION BY customer_id ORDER BY sold_at RANGE UNBOUNDED PRECEDING)) r
+JOIN customers c ON r.customer_id = c.customer_id
+GROUP BY r.customer_id, c.region HAVING max(running) >= 17000""",
+    "competitor_price_changes": f"""
+SELECT l.product_id, l.competitor, p.price AS previous_price, p.at AS previous_at, l.price AS latest_price,
+       l.at AS latest_at, {half_up("(l.price - p.price) * 100", "p.price", 2)} AS change_pct, c.list_price AS our_price,
+       coalesce(l.price < c.list_price AND p.price >= c.list_price, false) AS newly_undercut
+FROM quote_times l JOIN quote_times p
+  ON l.product_id = p.product_id AND l.competitor = p.competitor AND l.turn = 1 AND p.turn = 2
+LEFT JOIN catalog c ON l.product_id = c.product_id""",
+    "quality_trend_by_day": """
+SELECT *, lag(rate) OVER (PARTITION BY rule ORDER BY day) AS previous_rate,
+       CASE WHEN rule = 'unregistered_product_sale' THEN affected_rows * 100 >= total_rows END AS alert
+FROM (SELECT rule, day, count(*) AS total_rows, count(*) FILTER (bad) AS affected_rows,
+             CAST(count(*) FILTER (bad) AS DOUBLE) / count(*) AS rate
+      FROM (SELECT 'unregistered_product_sale' AS rule, sale_date AS day, NOT product_registered AS bad FROM sales
+            UNION ALL SELECT 'sale_before_product_creation', sale_date, sold_before_creation FROM sales
+            UNION ALL SELECT 'suspect_competitor_price', CAST(collected_at AS DATE), suspect_price FROM quotes)
+      WHERE day IS NOT NULL GROUP BY rule, day)""",
     "stream_sales_upsert": "SELECT * FROM sales",
     "stream_hourly_sales": """
 SELECT date_trunc('hour', sold_at) AS hour_start, channel, count(*) AS sale_count,

@@ -1,17 +1,22 @@
 """Keep the cleaned sales table current from a stream of landed sale records.
 
-Each micro-batch is cleaned like the batch job, split into valid records and
-records that break a fail rule (quarantined with the rule names), and merged
-into the target by sale_id. The target is stored in hash buckets of sale_id;
-a batch rewrites only the buckets its ids fall in, keeping per sale_id the
-record that is latest under the cleaning job's survivor order. That order is
-total, so merging is idempotent and independent of batch boundaries: any
-split of the input into batches, and any replay, gives the batch job's table.
+Each micro-batch is cleaned like the batch job and split into valid records and
+records that break a fail rule (quarantined with the rule names). The winning
+record of each sale id goes to the batch's own partition; nothing written earlier
+is touched. Now and then everything so far is merged into a new snapshot, which counts
+only once it is complete.
+
+The table is the newest complete snapshot and the batches after it, with one record per
+sale id: the latest under the cleaning job's survivor order. That order is total, so
+any split of the input into batches, any replay and any interrupted merge gives
+the batch job's table. Snapshots and batches that a newer snapshot covers are no longer
+read; remove them by the retention rules of the lake.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.dedupe import asc, dedupe_by_key, desc
 from ..plans.cleanse import SALE_COLUMNS, sale_rules, shape_sales
-from ..session import ensure_checkpoint_dir
-from .state import bucket_of, overwrite_partitions, read_or_none
+from .state import complete_folders, overwrite_partitions, read_or_none
 
-BUCKET = "_bucket"
 ORDER_COLUMNS = ["_ingested_at", "_raw_unit_price"]
 MERGE_ORDER = [desc("_ingested_at"), asc("sold_at"), asc("customer_id"), asc("product_id"),
                asc("channel"), asc("quantity"), asc("_raw_unit_price")]
@@ -31,14 +34,18 @@ MERGE_ORDER = [desc("_ingested_at"), asc("sold_at"), asc("customer_id"), asc("pr
 
 @dataclass(frozen=True)
 class UpsertLayout:
-    """Where the stream keeps its target, quarantine and progress."""
+    """Where the stream keeps its table, quarantine and progress, and after how many batches it merges them."""
 
     root: str
-    buckets: int = 64
+    merge_every: int = 100
 
     @property
-    def target(self) -> str:
-        return f"{self.root}/target"
+    def batches(self) -> str:
+        return f"{self.root}/batches"
+
+    @property
+    def snapshots(self) -> str:
+        return f"{self.root}/snapshots"
 
     @property
     def quarantine(self) -> str:
@@ -66,27 +73,35 @@ def prepare_batch(batch: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, catalog: DataFrame,
                 layout: UpsertLayout) -> None:
-    """One micro-batch: quarantine rule breakers, merge the rest by sale_id."""
-    prepared = prepare_batch(batch, catalog).persist()
-    try:
-        bad = prepared.where(F.size("violated_rules") > 0).withColumn("batch_id", F.lit(batch_id))
-        overwrite_partitions(bad, layout.quarantine, "batch_id")
-
-        good = (prepared.where(F.size("violated_rules") == 0).drop("violated_rules")
-                .withColumn(BUCKET, bucket_of(F.col("sale_id"), layout.buckets)))
-        incoming = dedupe_by_key(good, ["sale_id"], MERGE_ORDER)
-        touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        current = read_or_none(spark, layout.target)
-        if current is not None:
-            current = current.where(F.col(BUCKET).isin(touched)).select(*incoming.columns)
-            incoming = dedupe_by_key(incoming.unionByName(current), ["sale_id"], MERGE_ORDER)
-        ensure_checkpoint_dir(spark)
-        merged = incoming.checkpoint(eager=True)
-        overwrite_partitions(merged, layout.target, BUCKET)
-    finally:
-        prepared.unpersist()
+    """One micro-batch: quarantine rule breakers, store the winners among the rest."""
+    prepared = prepare_batch(batch, catalog).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    overwrite_partitions(prepared.where(F.size("violated_rules") > 0), layout.quarantine, "batch_id")
+    good = prepared.where(F.size("violated_rules") == 0).drop("violated_rules")
+    overwrite_partitions(dedupe_by_key(good, ["sale_id"], MERGE_ORDER), layout.batches, "batch_id")
+    if (batch_id + 1) % layout.merge_every == 0:
+        write_snapshot(spark, batch_id, layout)
+
+
+def _stored(spark: SparkSession, layout: UpsertLayout, upto: int | None = None) -> DataFrame | None:
+    """The winning record of each sale id in the newest complete snapshot and the batches after it."""
+    snapshots = [n for n in map(int, complete_folders(spark, layout.snapshots)) if upto is None or n <= upto]
+    parts = [spark.read.parquet(f"{layout.snapshots}/{max(snapshots)}")] if snapshots else []
+    batches = read_or_none(spark, layout.batches)
+    if batches is not None:
+        later = batches.where(F.col("batch_id") > max(snapshots, default=-1))
+        parts.append((later if upto is None else later.where(F.col("batch_id") <= upto)).drop("batch_id"))
+    if not parts:
+        return None
+    return dedupe_by_key(reduce(DataFrame.unionByName, parts), ["sale_id"], MERGE_ORDER)
+
+
+def write_snapshot(spark: SparkSession, batch_id: int, layout: UpsertLayout) -> None:
+    """Merges all batches up to ``batch_id`` into a new snapshot, unless a complete one is there."""
+    if str(batch_id) in complete_folders(spark, layout.snapshots):
+        return
+    merged = _stored(spark, layout, upto=batch_id)
+    if merged is not None:
+        merged.write.mode("overwrite").parquet(f"{layout.snapshots}/{batch_id}")
 
 
 def start_upsert(spark: SparkSession, source: DataFrame, catalog: DataFrame, layout: UpsertLayout,
@@ -100,13 +115,12 @@ def start_upsert(spark: SparkSession, source: DataFrame, catalog: DataFrame, lay
 
 
 def read_target(spark: SparkSession, layout: UpsertLayout, schema: T.StructType | None = None) -> DataFrame:
-    """The current cleaned sales table kept by the stream."""
-    stored = read_or_none(spark, layout.target)
+    """The current cleaned sales table kept by the stream; no rows of ``schema`` before the first batch."""
+    stored = _stored(spark, layout)
     if stored is None:
-        empty = spark.createDataFrame([], schema) if schema is not None else None
-        if empty is None:
-            raise FileNotFoundError(layout.target)
-        return empty.select(*SALE_COLUMNS)
+        if schema is None:
+            raise FileNotFoundError(layout.batches)
+        stored = spark.createDataFrame([], schema)
     return stored.select(*SALE_COLUMNS)
 
 

@@ -69,7 +69,7 @@ def run_upsert(spark, landing, layout, cat):
 
 def test_upsert_survives_restart_and_matches_batch_cleaning(spark):
     landing, state = tempfile.mkdtemp(), tempfile.mkdtemp()
-    layout = upsert.UpsertLayout(state, buckets=4)
+    layout = upsert.UpsertLayout(state, merge_every=2)
     cat = catalog(spark)
     land(landing, LANDINGS[0], "a.parquet")
     land(landing, LANDINGS[1], "b.parquet")
@@ -97,7 +97,7 @@ def test_upsert_survives_restart_and_matches_batch_cleaning(spark):
 
 def test_upsert_replay_of_a_batch_changes_nothing(spark):
     state = tempfile.mkdtemp()
-    layout = upsert.UpsertLayout(state, buckets=4)
+    layout = upsert.UpsertLayout(state, merge_every=2)
     cat = catalog(spark)
     rows = [r for rows in LANDINGS for r in rows]
     batch = spark.createDataFrame(rows, "sale_id string, sold_at timestamp, customer_id string, product_id string, "
@@ -109,13 +109,40 @@ def test_upsert_replay_of_a_batch_changes_nothing(spark):
     assert upsert.read_quarantine(spark, layout).count() == 1
 
 
+def test_upsert_survives_an_interrupted_merge(spark):
+    layout = upsert.UpsertLayout(tempfile.mkdtemp(), merge_every=2)
+    cat = catalog(spark)
+    schema = source(spark, tempfile.mkdtemp()).schema
+
+    def land_batch(n):
+        upsert.merge_batch(spark, spark.createDataFrame(LANDINGS[n], schema), n, cat, layout)
+
+    land_batch(0)
+    early = os.path.join(layout.batches, "batch_id=0")
+    before = {name: os.stat(os.path.join(early, name)).st_mtime_ns for name in os.listdir(early)}
+    land_batch(1)
+    whole = sorted(upsert.read_target(spark, layout).collect())
+    assert len(whole) == 3 and os.listdir(layout.snapshots) == ["1"]
+    # a merge that stops half-way leaves files without the mark of a finished write
+    os.rename(os.path.join(layout.snapshots, "1", "_SUCCESS"), os.path.join(layout.root, "mark"))
+    for name in os.listdir(os.path.join(layout.snapshots, "1")):
+        if name.endswith(".parquet"):
+            os.rename(os.path.join(layout.snapshots, "1", name), os.path.join(layout.root, name))
+    assert sorted(upsert.read_target(spark, layout).collect()) == whole
+    land_batch(1)  # the restarted stream replays the batch and merges again
+    assert upsert.complete_folders(spark, layout.snapshots) == ["1"]
+    assert sorted(upsert.read_target(spark, layout).collect()) == whole
+    land_batch(2)
+    assert upsert.read_target(spark, layout).count() == 4
+    assert {name: os.stat(os.path.join(early, name)).st_mtime_ns for name in os.listdir(early)} == before
+
+
 def test_hourly_counts_first_landed_on_time_records_once(spark):
     landing, state = tempfile.mkdtemp(), tempfile.mkdtemp()
     layout = hourly.HourlyLayout(state, lateness_hours=48)
-    cat = catalog(spark)
     for i, rows in enumerate(LANDINGS):
         land(landing, rows, f"{i}.parquet")
-    q = hourly.start_hourly(spark, source(spark, landing), cat, layout)
+    q = hourly.start_hourly(spark, source(spark, landing), layout)
     q.awaitTermination()
     assert q.exception() is None
     # hours that became final while streaming were appended before the flush
@@ -136,7 +163,6 @@ def test_hourly_counts_first_landed_on_time_records_once(spark):
 
 
 def test_hourly_restart_gives_the_same_hours(spark):
-    cat = catalog(spark)
     results = []
     for stops in ([4], [1, 3, 4]):
         landing, state = tempfile.mkdtemp(), tempfile.mkdtemp()
@@ -146,7 +172,7 @@ def test_hourly_restart_gives_the_same_hours(spark):
             while landed < stop:
                 land(landing, LANDINGS[landed], f"{landed}.parquet")
                 landed += 1
-            q = hourly.start_hourly(spark, source(spark, landing), cat, layout)
+            q = hourly.start_hourly(spark, source(spark, landing), layout)
             q.awaitTermination()
             assert q.exception() is None
         hourly.emit_final_hours(spark, layout, hourly.FLUSH_BATCH, flush=True)
