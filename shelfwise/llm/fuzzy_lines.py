@@ -22,8 +22,9 @@ _SMALLEST = 3
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(id, k1, k2, line_no, line, node): lines that hold a word, named by their lower-case text."""
-    lines = docs.select(F.col(id_col).alias("id"), *row_key(id_col, text_col),
-                        F.posexplode(F.split(F.lower(text_col), "\n")).alias("line_no", "line"))
+    # named before the texts are split: Spark would otherwise hash the whole text again for each of its lines
+    named = docs.select(F.col(id_col).alias("id"), *row_key(id_col, text_col), F.col(text_col).alias("text"))
+    lines = named.select("id", "k1", "k2", F.posexplode(F.split(F.lower("text"), "\n")).alias("line_no", "line"))
     return lines.where(F.col("line").rlike(r"\S")).withColumn("node", F.unhex(F.md5("line")))
 
 
