@@ -1,23 +1,75 @@
 """Lines that repeat across a corpus, exactly or with small changes.
 
-A line is the set of its runs of 32 characters that begin at a word. The three smallest
-and the three largest hashes of that set are its MinHash values under two orders; each names a
-bucket, so two lines that share three quarters of their runs meet with a probability over
-0.999. Links are confirmed on the full sets and joined to groups, and one line
+A line is the set of its runs of five characters, one from each position, so every character
+up to the last counts and one changed word breaks only the few runs that touch it. Each of 120
+hash functions keeps its smallest value over the set (MinHash), and each of 40 buckets is named by
+six of these values, so two lines that share three quarters of their runs meet with a probability
+of about 0.998. Links are confirmed on the full sets and joined to groups, and one line
 of each group stays: the first, by document id and line number.
+
+The sets are built with NumPy inside the tasks: a line has nearly as many runs as characters, and
+SQL functions would make a string of each.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .frames import durable, join_facts, row_key
+from .hashing import mixed, run_hashes
 from .similar import similar_groups
 
-RUN_CHARS = 32
+RUN_CHARS = 5
 SHARED_PERCENT = 75
-_SMALLEST = 3
+BANDS, BAND_VALUES = 40, 6
+_VALUES = 120
+_random = np.random.default_rng(11)
+_FLIPS, _FACTORS = _random.integers(0, 1 << 32, (2, _VALUES), np.uint32) | np.array([[0], [1]], np.uint32)
+#: The values that name each bucket; every value serves in two of them.
+_CHOSEN = np.concatenate([_random.permutation(_VALUES) for _ in range(BANDS * BAND_VALUES // _VALUES)]).reshape(BANDS, -1)
+#: Lines over the threshold differ in about 8 of 64 sketch bits, and in more than this once in ten million pairs.
+_SKETCH_RADIUS = 24
+_LINES_AT_ONCE = 100
+
+
+def _runs(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the runs of all lines, one line after the other, and where each line begins."""
+    texts = [line.decode("utf-8", "replace") for line in lines]
+    lengths = np.array([len(text) for text in texts])
+    characters = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    line = np.repeat(np.arange(len(texts)), lengths)
+    hashes = run_hashes(characters, RUN_CHARS)[line[:1 - RUN_CHARS] == line[RUN_CHARS - 1:]]
+    counts = lengths - RUN_CHARS + 1
+    return (hashes >> np.uint64(32)).astype(np.uint32), np.cumsum(counts) - counts
+
+
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The buckets of each line and a sketch of 64 bits, one from each of as many MinHash values."""
+    for whole in batches:
+        for at in range(0, len(whole), _LINES_AT_ONCE):
+            batch = whole.slice(at, _LINES_AT_ONCE)
+            runs, begins = _runs(batch["line"].to_pylist())
+            values = np.stack([np.minimum.reduceat((runs ^ flip) * factor, begins)
+                               for flip, factor in zip(_FLIPS, _FACTORS, strict=True)]).astype(np.uint64)
+            keys = np.repeat(np.arange(1, BANDS + 1, dtype=np.uint64)[:, None], len(batch), 1)
+            for i in range(BAND_VALUES):
+                keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + values[_CHOSEN[:, i]])
+            bits = np.bitwise_or.reduce((mixed(values[:64]) & np.uint64(1)) << np.arange(64, dtype=np.uint64)[:, None])
+            offsets = pa.array(np.arange(0, BANDS * len(batch) + 1, BANDS, dtype=np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [batch["node"], pa.ListArray.from_arrays(offsets, pa.array(keys.T.ravel().view(np.int64))),
+                 pa.array(bits.view(np.int64))], names=["node", "keys", "sketch"])
+
+
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [np.unique(_runs([line])[0]).view(np.int32) for line in batch["line"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch["node"], pa.array(sets, pa.list_(pa.int32()))], names=["node", "shingles"])
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -36,21 +88,23 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     same id and text are one document. NULL ids come first.
     """
     lines = _lines(docs, id_col, text_col)
-    runs = F.regexp_extract_all("line", F.lit(rf"(?=(\S.{{{RUN_CHARS - 1}}}))\S+"), 1)
-    hashes = F.transform(runs, lambda x: F.xxhash64(x))
-    signed = lines.withColumn("_hashes", F.sort_array(F.array_distinct(hashes)))
-    ends = F.expr(f"""concat(slice(_hashes, 1, {_SMALLEST}),
-        transform(slice(_hashes, greatest(1, size(_hashes) - {_SMALLEST - 1}), {_SMALLEST}), h -> ~h))""")
-    nodes = durable(signed.select("node", F.struct("id", "k1", "k2", "line_no").alias("place"), ends.alias("keys"))
+    nodes = durable(lines.select("node", F.struct("id", "k1", "k2", "line_no").alias("place"), "line")
                     .groupBy("node").agg(F.min("place").alias("first"), F.count("*").alias("copies"),
-                                         F.first("keys").alias("keys")))
+                                         F.first("line").alias("line")))
+    texts = nodes.where(F.char_length("line") >= RUN_CHARS).select("node", F.col("line").cast("binary").alias("line"))
+    keys = (texts.mapInArrow(_keys, "node binary, keys array<long>, sketch long")
+            .select(F.explode("keys").alias("key"), "node", "sketch"))
+    # most buckets hold one line: they are found by their keys alone, before any line travels
+    shared = durable(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"))
+    buckets = durable(keys.join(shared, "key", "left_semi"))
+    # two lines that met by chance need no comparison of their sets
+    chance = (buckets.groupBy("key").agg(F.count("*").alias("n"), F.expr("bit_xor(sketch)").alias("apart"))
+              .where((F.col("n") == 2) & (F.bit_count("apart") > _SKETCH_RADIUS)).select("key"))
 
     def sets_of(wanted: DataFrame) -> DataFrame:
-        places = nodes.join(wanted, "node").select("node", "first.k1", "first.k2", "first.line_no").distinct()
-        found = lines.select("k1", "k2", "line_no", "line").join(places, ["k1", "k2", "line_no"])
-        return found.select("node", F.array_distinct(hashes).alias("shingles")).dropDuplicates(["node"])
+        return texts.join(wanted, "node", "left_semi").mapInArrow(_sets, "node binary, shingles array<int>")
 
-    roots = similar_groups(nodes.select(F.explode("keys").alias("key"), "node"), sets_of, SHARED_PERCENT)
+    roots = similar_groups(buckets.join(chance, "key", "left_anti").select("key", "node"), sets_of, SHARED_PERCENT)
     members = (nodes.join(roots, "node", "left")
                .select("node", "first", "copies", F.coalesce("root", "node").alias("group")))
     groups = (members.groupBy("group").agg(F.min("first").alias("kept"), F.sum("copies").alias("lines"))

@@ -163,6 +163,26 @@ def test_fuzzy_lines_keep_the_first_of_each_group(spark, nothing):
     assert repeated_lines(nothing).count() == 0
 
 
+def test_fuzzy_lines_equal_all_pairs(spark):
+    # made-up lines: one word changed in the middle, addresses, text without spaces, and lines that differ only at the end
+    lines = [x for n in range(10, 31) for x in (made_up(n, 100 + n), edited(made_up(n, 100 + n), n // 2))]
+    lines += ["https://en.wikipedia.org/wiki/history_of_france", "https://en.wikipedia.org/wiki/hitchhiking",
+              "total number of registered users 1234", "total number of registered users 98",
+              "total number of registered users by country and year",
+              "".join(map(chr, range(0x4E00, 0x4E50))), "".join(map(chr, [*range(0x4E00, 0x4E28), *range(0x5E00, 0x5E28)])),
+              "".join(map(chr, [*range(0x4E00, 0x4E4E), 0x6E00, 0x6E01])), "abcd", "abce"]
+    sets = [{x[i:i + 5] for i in range(len(x) - 4)} for x in lines]
+    group = list(range(len(lines)))
+    for b in range(len(lines)):
+        for a in range(b):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) > 0:
+                group = [group[a] if g == group[b] else g for g in group]
+    expected = {(i, group.index(g)) for i, g in enumerate(group) if group.index(g) != i}
+    assert len(expected) >= 20
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {tuple(r) for r in repeated_lines(docs).select("id", "kept_id").collect()} == expected
+
+
 def test_archives_round_trip(spark, tmp_path):
     page, late = "<p>\r\n\r\nWARC/1.1\r\n" + "é" * 600, "<b>" + "x" * 2000
     rows = [(1, "http://a/1", page), (2, "http://a/2\r\nInjected: yes", page), (3, None, late), (4, "u", None), (5, "u", ""),
