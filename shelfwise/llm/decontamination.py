@@ -1,7 +1,8 @@
 """Benchmark items hidden in a corpus, whole or slightly changed.
 
 A window of a document that resembles an item shares at least one run of five words with
-it, in about the same place. Such runs place a window of the item's size in the document.
+it, in about the same place. Such runs place a window of the item's size in the document. Items under five
+words are looked up as they are.
 Windows and items get SimHash fingerprints of 64 bits, cut into 24 blocks: two
 fingerprints that differ in 23 bits or fewer agree in one block at least, so joining on
 blocks finds all of them. Candidates are then compared exactly, each run of five words
@@ -54,7 +55,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
 
     ``first_word`` is where the most similar window starts, ``k1`` and ``k2`` name the document's row (see
     :func:`frames.row_key`). Upper and lower case are the same. Items and documents without words match nothing;
-    items under five words match only texts and windows with exactly their words in a row of that length.
+    items under five words match where exactly their words stand in a row.
     """
     items = (benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("text")).distinct()
              .select("item_id", F.xxhash64("item_id", "text").alias("item"), words(F.lower("text")).alias("_item"))
@@ -67,13 +68,20 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *row_key(id_col, text_col))
     split = texts.select("k1", "k2", words(F.lower("text")).alias("_words")).where(F.size("_words") > 0)
     runs = split.select("k1", "k2", F.size("_words").alias("n"), F.posexplode(_run_hashes("_words")).alias("at", "run"))
+    for length in [r.length for r in items.where(F.col("length") < RUN_WORDS).select("length").distinct().collect()]:
+        short = F.expr(f"transform(sequence(0, size(_words) - {length}), i -> xxhash64(slice(_words, i + 1, {length})))")
+        runs = runs.unionByName(split.where(F.size("_words") >= length).select(
+            "k1", "k2", F.size("_words").alias("n"), F.posexplode(short).alias("at", "run")))
     start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("item_at"), F.col("n") - F.col("length")))
-    windows = (runs.join(places, "run").groupBy("k1", "k2").agg(
-        F.collect_set(F.struct("item", start.alias("start"), "length")).alias("windows")))
+    # all places of a short item are alike, so the first will do
+    starts = F.when(F.col("length") < RUN_WORDS, F.array(F.min(start))).otherwise(F.collect_set(start)).alias("starts")
+    windows = (runs.join(places, "run").groupBy("k1", "k2", "item", "length").agg(starts)
+               .groupBy("k1", "k2").agg(F.collect_list(F.struct("item", "length", "starts")).alias("windows")))
 
     held = (texts.join(windows, ["k1", "k2"]).select("id", "k1", "k2", words(F.lower("text")).alias("_words"), "windows")
             .select("id", "k1", "k2", "_words", F.explode("windows").alias("w"))
-            .select("id", "k1", "k2", "w.item", "w.start", F.expr("slice(_words, w.start + 1, w.length)").alias("_window"))
+            .select("id", "k1", "k2", "_words", "w", F.explode("w.starts").alias("start"))
+            .select("id", "k1", "k2", "w.item", "start", F.expr("slice(_words, start + 1, w.length)").alias("_window"))
             .withColumn("_hashes", _run_hashes("_window")).withColumn("print", _fingerprint("_hashes")))
     held = durable(held.select("id", "k1", "k2", "item", "start", "_window", "print"))
     index = items.select("item", F.col("_print").alias("item_print"), F.explode(_blocks("_print")).alias("block"))

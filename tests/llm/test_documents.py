@@ -151,6 +151,15 @@ def test_leaks_are_found_and_cut(spark, docs, nothing):
     assert benchmark_leaks(nothing, items).count() == 0 and benchmark_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_short_items_are_found_inside_longer_texts(spark):
+    # made-up items and texts
+    items = spark.createDataFrame([(1, "blue whale"), (2, "Paris"), (3, "one two three four"), (4, "whale blue")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "we saw a Blue Whale near the coast and a blue whale again"), (2, "in paris"), (3, "zero one two three four"),
+                                  (4, "one two three and four more"), (5, "blue whale")], "doc_id long, text string")
+    found = {(r.id, r.item_id, r.first_word, r.similarity) for r in benchmark_leaks(docs, items).collect()}
+    assert found == {(1, 1, 3, 1.0), (2, 2, 1, 1.0), (3, 3, 1, 1.0), (5, 1, 0, 1.0)}
+
+
 def test_fuzzy_lines_keep_the_first_of_each_group(spark, nothing):
     line, other = made_up(60, 8), made_up(40, 9)
     docs = spark.createDataFrame([
