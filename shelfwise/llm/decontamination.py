@@ -1,8 +1,9 @@
 """Benchmark items hidden in a corpus, whole or slightly changed.
 
 A window of a document that resembles an item shares at least one run of five words with
-it, in about the same place. Such runs place a window of the item's size in the document. Items under five
-words are looked up as they are.
+it, in about the same place. Such runs place windows of the item's size in the document: where they line
+up, and as far to both sides as a window can lie off and still resemble the item. Items under five words
+are looked up as they are.
 Windows and items get SimHash fingerprints of 64 bits, cut into 24 blocks: two
 fingerprints that differ in 23 bits or fewer agree in one block at least, so joining on
 blocks finds all of them. Candidates are then compared exactly, each run of five words
@@ -53,8 +54,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
                     item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """One row for each document and item it holds: (id, k1, k2, item_id, first_word, similarity).
 
-    ``first_word`` is where the most similar window starts, ``k1`` and ``k2`` name the document's row (see
-    :func:`frames.row_key`). Upper and lower case are the same. Items and documents without words match nothing;
+    ``first_word`` is where the most similar window starts; one that lines up with a run of the item goes
+    first. ``k1`` and ``k2`` name the document's row (see :func:`frames.row_key`). Upper and lower case are the same. Items and documents without words match nothing;
     items under five words match where exactly their words stand in a row.
     """
     items = (benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("text")).distinct()
@@ -78,12 +79,18 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     windows = (runs.join(places, "run").groupBy("k1", "k2", "item", "length").agg(starts)
                .groupBy("k1", "k2").agg(F.collect_list(F.struct("item", "length", "starts")).alias("windows")))
 
+    # a window d words off lacks d runs of the item and has d others: with more than one in seven off, and words of
+    # about the same length, less than three quarters are shared
+    off = f"greatest(0, ceil((w.length - {RUN_WORDS - 1}) / 7))"
+    around = F.expr(f"""array_distinct(flatten(transform(w.starts, s -> sequence(cast(greatest(0, s - {off}) as int),
+        cast(greatest(0, least(s + {off}, size(_words) - w.length)) as int)))))""")
     held = (texts.join(windows, ["k1", "k2"]).select("id", "k1", "k2", words(F.lower("text")).alias("_words"), "windows")
             .select("id", "k1", "k2", "_words", F.explode("windows").alias("w"))
-            .select("id", "k1", "k2", "_words", "w", F.explode("w.starts").alias("start"))
-            .select("id", "k1", "k2", "w.item", "start", F.expr("slice(_words, start + 1, w.length)").alias("_window"))
+            .select("id", "k1", "k2", "_words", "w", F.explode(around).alias("start"))
+            .select("id", "k1", "k2", "w.item", "start", F.array_contains("w.starts", F.col("start")).alias("aligned"),
+                    F.expr("slice(_words, start + 1, w.length)").alias("_window"))
             .withColumn("_hashes", _run_hashes("_window")).withColumn("print", _fingerprint("_hashes")))
-    held = durable(held.select("id", "k1", "k2", "item", "start", "_window", "print"))
+    held = durable(held.select("id", "k1", "k2", "item", "start", "aligned", "_window", "print"))
     index = items.select("item", F.col("_print").alias("item_print"), F.explode(_blocks("_print")).alias("block"))
     near = (held.select("k1", "k2", "item", "start", "print", F.explode(_blocks("print")).alias("block"))
             .join(index, ["item", "block"])
@@ -94,7 +101,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
                       items.select("item", "item_id", "item_runs"), "item")
     similar = both.withColumn("similarity", F.expr(
         f"{letters.format('array_intersect(window_runs, item_runs)')} / {letters.format('array_union(window_runs, item_runs)')}"))
-    best = F.max(F.struct("similarity", (-F.col("start")).alias("back"))).alias("best")
+    best = F.max(F.struct("aligned", "similarity", (-F.col("start")).alias("back"))).alias("best")
     return (similar.where(F.col("similarity") >= LEAST_SIMILARITY)
             .groupBy("id", "k1", "k2", "item_id").agg(best)
             .select("id", "k1", "k2", "item_id", (-F.col("best.back")).alias("first_word"), F.col("best.similarity").alias("similarity")))

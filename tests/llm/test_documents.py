@@ -160,6 +160,15 @@ def test_short_items_are_found_inside_longer_texts(spark):
     assert found == {(1, 1, 3, 1.0), (2, 2, 1, 1.0), (3, 3, 1, 1.0), (5, 1, 0, 1.0)}
 
 
+def test_leaks_between_aligned_windows_are_found(spark):
+    # a made-up item with two words put in: only the window that lines up with neither half is over the threshold
+    item = [f"w{i}" + "x" * 40 * (i in (5, 24)) for i in range(30)]
+    text = [f"a{i}" for i in range(10)] + item[:15] + ["new", "words"] + item[15:] + [f"b{i}" for i in range(10)]
+    docs = spark.createDataFrame([(1, " ".join(text))], "doc_id long, text string")
+    found = benchmark_leaks(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert [(r.first_word, round(r.similarity, 3)) for r in found] == [(11, 0.762)]
+
+
 def test_fuzzy_lines_keep_the_first_of_each_group(spark, nothing):
     line, other = made_up(60, 8), made_up(40, 9)
     docs = spark.createDataFrame([
