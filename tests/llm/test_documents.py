@@ -201,6 +201,14 @@ def test_fuzzy_lines_equal_all_pairs(spark):
     assert {tuple(r) for r in repeated_lines(docs).select("id", "kept_id").collect()} == expected
 
 
+def test_different_lines_with_one_beginning_stay(spark):
+    # made-up lines that agree in their first 32 characters
+    rows = [(1, "https://en.wikipedia.org/wiki/history_of_france"), (2, "https://en.wikipedia.org/wiki/hitchhiking"),
+            (3, "".join(map(chr, range(0x4E00, 0x4E40)))), (4, "".join(map(chr, [*range(0x4E00, 0x4E20), *range(0x5E00, 0x5E20)])))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in drop_repeated_lines(docs).collect()} == set(rows)
+
+
 def test_archives_round_trip(spark, tmp_path):
     page, late = "<p>\r\n\r\nWARC/1.1\r\n" + "é" * 600, "<b>" + "x" * 2000
     rows = [(1, "http://a/1", page), (2, "http://a/2\r\nInjected: yes", page), (3, None, late), (4, "u", None), (5, "u", ""),
