@@ -1,11 +1,10 @@
 """Removal of long passages that occur more than once anywhere in a corpus.
 
-Runs of 12 words are the edges of a de Bruijn graph over the corpus. Each window
-of 35 words is found by one of its edges, the one with the smallest hash, so only
-about one edge in twelve is kept. Edges seen once are dropped by a join; those left
-that follow each other in a text are compacted to stretches with their coordinates.
-Only the windows on such stretches are then compared as a whole, and words that lie
-in a repeated window are cut.
+Each window of 35 words is found by one of its runs of 12 words (an edge), the one
+with the smallest hash (its minimizer), so only about one edge in twelve is kept.
+Neighbouring windows with the same edge form a stretch. Edges seen once are dropped by
+a join. Only the windows on the stretches left are then counted as a whole, and words
+that lie in a repeated window are cut.
 """
 
 from __future__ import annotations
