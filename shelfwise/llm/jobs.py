@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import quality_model, toxicity
+from . import language_id, quality_model, toxicity
 from .decontamination import benchmark_leaks
 from .frames import shared_path
 from .fuzzy_lines import repeated_lines
@@ -107,3 +107,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return (scored.withColumnRenamed("id", "doc_id")
             .select("doc_id", (_fold(4) == 2).alias("held_out"), "score",
                     (F.col("score") >= 0.7).cast("int").alias("predicted")))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Names the language of every document; a third of the labelled ones is held out for testing."""
+    docs = _table(spark, folder, "documents")
+    model = language_id.train(docs, (_fold(3) >= 0) & (_fold(3) != 1))
+    return (language_id.identify(docs.select("doc_id", "text"), model)
+            .select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score"))
