@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import config as C
-from .plans import audits, dashboards, marts, quality, reports, trends
+from .plans import audits, dashboards, incremental, marts, quality, reports, trends
 from .plans import refresh as refresh_plan
 from .plans.model import Retail
 from .sources import raw as R
 from .streaming import hourly as hourly_stream
 from .streaming import upsert as upsert_stream
 from .streaming.state import source_key
-from .sources.lake import clustered
+from .sources.lake import Lake, clustered
 
 
 def _model(spark: SparkSession, raw_dir: str) -> Retail:
@@ -447,6 +447,11 @@ def quality_trend_by_day(spark: SparkSession, raw_dir: str) -> DataFrame:
     return trends.quality_trend_by_day(m.sales, m.quotes)
 
 
+def month_close_restatement(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How far each month's revenue moved after the month had closed."""
+    return trends.month_close_restatement(_model(spark, raw_dir).raw(R.RAW_SALES))
+
+
 # ---------------------------------------------------------------- streams
 
 def _stream_root(spark: SparkSession, raw_dir: str, name: str) -> str:
@@ -502,6 +507,18 @@ def stream_hourly_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
     return hourly_stream.read_output(m.spark, layout)
 
 
+def incremental_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Brings the cleaned sales and both sales marts up to date from the landing days not taken yet.
+
+    Returns what each landing day changed. Marts go to an environment of the landed folder's own.
+    """
+    m = _model(spark, raw_dir)
+    root = _stream_root(m.spark, raw_dir, "incremental")
+    lake = Lake(m.spark, root, f"landed_{source_key(root)}")
+    catalog = m.catalog.checkpoint(eager=True)
+    return incremental.incremental_refresh(incremental.LandingStore(m.spark, root), m.raw(R.RAW_SALES), catalog, lake)
+
+
 def sales_by_state_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Monthly revenue, sales and distinct buyers per customer state."""
     return reports.sales_by_state_month(_model(spark, raw_dir).sales_detail)

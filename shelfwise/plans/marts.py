@@ -169,7 +169,11 @@ def with_product_labels(df: DataFrame) -> DataFrame:
 
 def sales_by_product(sales: DataFrame, products: DataFrame) -> DataFrame:
     """One row per sold product id (registered or not) with totals and two ranks."""
-    totals = product_totals(sales)
+    return ranked_product_sales(product_totals(sales), products)
+
+
+def ranked_product_sales(totals: DataFrame, products: DataFrame) -> DataFrame:
+    """The product sales mart from the totals of each sold product (see :func:`product_totals`)."""
     attrs = products.select(F.col("product_id").alias("_pid"), "product_name", "category",
                             "brand", "price_band")
     joined = totals.join(attrs, totals["product_id"] == attrs["_pid"], "left").drop("_pid")

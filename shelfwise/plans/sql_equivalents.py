@@ -620,6 +620,57 @@ FROM (SELECT rule, day, count(*) AS total_rows, count(*) FILTER (bad) AS affecte
             UNION ALL SELECT 'sale_before_product_creation', sale_date, sold_before_creation FROM sales
             UNION ALL SELECT 'suspect_competitor_price', CAST(collected_at AS DATE), suspect_price FROM quotes)
       WHERE day IS NOT NULL GROUP BY rule, day)""",
+    "month_close_restatement": f"""
+, records AS (
+  SELECT *, CAST(coalesce(quantity * CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(10,2)), 0) AS DECIMAL(18,2)) AS revenue,
+         CAST(date_trunc('month', sold_at) AS DATE) AS sale_month FROM raw_sales),
+months AS (SELECT DISTINCT sale_month AS month, sale_month + INTERVAL 1 MONTH AS closed_at FROM records WHERE sale_month IS NOT NULL),
+closing AS (
+  SELECT month, sum(revenue) AS revenue FROM (
+    SELECT month, sale_month, revenue, row_number() OVER (PARTITION BY month, sale_id ORDER BY ingested_at DESC NULLS LAST,
+             sold_at, customer_id, product_id, channel, quantity, unit_price) AS rn
+    FROM months JOIN records ON ingested_at < closed_at)
+  WHERE rn = 1 AND sale_month = month GROUP BY month),
+final AS (
+  SELECT month, sum(revenue) AS revenue, count(*) FILTER (late) AS late_sales, sum(revenue) FILTER (late) AS late_revenue FROM (
+    SELECT sale_month AS month, revenue, coalesce(min(ingested_at) OVER (PARTITION BY sale_id) >= sale_month + INTERVAL 1 MONTH, true) AS late,
+           row_number() OVER (PARTITION BY sale_id ORDER BY ingested_at DESC NULLS LAST,
+             sold_at, customer_id, product_id, channel, quantity, unit_price) AS rn
+    FROM records)
+  WHERE rn = 1 AND month IS NOT NULL GROUP BY month),
+both_states AS (
+  SELECT coalesce(f.month, c.month) AS month, CAST(coalesce(c.revenue, 0) AS DECIMAL(18,2)) AS closing,
+         coalesce(late_sales, 0) AS late_sales, CAST(coalesce(late_revenue, 0) AS DECIMAL(18,2)) AS late, CAST(coalesce(f.revenue, 0) AS DECIMAL(18,2)) AS final
+  FROM final f FULL JOIN closing c ON f.month = c.month)
+SELECT month, closing AS closing_revenue, late_sales, late AS late_revenue, final - closing - late AS correction_change,
+       final AS final_revenue, {half_up("(final - closing) * 100", "closing", 2)} AS restated_pct FROM both_states""",
+    "incremental_refresh": """
+, records AS (
+  SELECT *, CAST(ingested_at AS DATE) AS load_date, CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(10,2)) AS price FROM raw_sales),
+checked AS (
+  SELECT *, coalesce(sale_id IS NOT NULL AND sold_at IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL
+                     AND quantity > 0 AND price > 0 AND channel IN ('online', 'store'), false) AS valid FROM records),
+day_rows AS (
+  SELECT sale_id, load_date, CAST(sold_at AS DATE) AS sale_date, quantity * price AS revenue,
+         row(sold_at, customer_id, product_id, channel, quantity, price) AS content
+  FROM checked WHERE valid
+  QUALIFY row_number() OVER (PARTITION BY sale_id, load_date ORDER BY ingested_at DESC, sold_at, customer_id, product_id,
+                             channel, quantity, unit_price) = 1),
+versions AS (
+  SELECT *, lag(content) OVER w AS content_before, lag(revenue) OVER w AS revenue_before, lead(load_date) OVER w AS replaced_on
+  FROM day_rows WINDOW w AS (PARTITION BY sale_id ORDER BY load_date)),
+latest AS (
+  SELECT d.load_date, max(v.sale_date) AS latest_sale_date
+  FROM (SELECT DISTINCT load_date FROM checked) d
+  LEFT JOIN versions v ON v.load_date <= d.load_date AND (v.replaced_on IS NULL OR v.replaced_on > d.load_date) GROUP BY 1),
+changes AS (
+  SELECT load_date, count(*) FILTER (content_before IS NULL) AS new_sales, count(*) FILTER (content_before <> content) AS corrected_sales,
+         sum(revenue - coalesce(revenue_before, 0)) AS revenue_change FROM versions GROUP BY 1)
+SELECT r.load_date, r.records, r.quarantined, coalesce(new_sales, 0) AS new_sales, coalesce(corrected_sales, 0) AS corrected_sales,
+       CAST(coalesce(revenue_change, 0) AS DECIMAL(18,2)) AS revenue_change, latest_sale_date,
+       coalesce(latest_sale_date > lag(latest_sale_date) OVER (ORDER BY r.load_date), latest_sale_date IS NOT NULL) AS date_advanced
+FROM (SELECT load_date, count(*) AS records, count(*) FILTER (NOT valid) AS quarantined FROM checked GROUP BY 1) r
+JOIN latest USING (load_date) LEFT JOIN changes USING (load_date)""",
     "stream_sales_upsert": "SELECT * FROM sales",
     "stream_hourly_sales": """
 SELECT date_trunc('hour', sold_at) AS hour_start, channel, count(*) AS sale_count,

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config as C
-from ..functions.money import AMOUNT, fraction, ratio_half_up, to_money
-from .cleanse import parse_collected_at
+from ..functions.money import AMOUNT, fraction, line_revenue, ratio_half_up, to_money, zero_money
+from ..operators.dedupe import dedupe_by_key
+from .cleanse import SALE_SURVIVOR_ORDER, parse_collected_at
 
 
 def repeat_buyers_by_month(sales: DataFrame) -> DataFrame:
@@ -108,3 +109,33 @@ def quality_trend_by_day(sales: DataFrame, quotes: DataFrame) -> DataFrame:
             .select("rule", "day", "total_rows", "affected_rows", "rate",
                     F.lag("rate").over(by_day).alias("previous_rate"), alert.alias("alert"))
             .orderBy("rule", "day"))
+
+
+def month_close_restatement(raw_sales: DataFrame) -> DataFrame:
+    """Each month's revenue as known when it closed, and what late sales and corrections made of it.
+
+    A month closes at midnight UTC after its last day. Of each sale only its last record of every landing
+    month counts: it is what was known at the close of that month and of those after it, until the
+    sale landed again. So one pass over these few records gives both states.
+    """
+    landed = F.trunc(F.to_date("ingested_at"), "month")
+    versions = dedupe_by_key(raw_sales.withColumn("landed", landed), ["sale_id", "landed"], SALE_SURVIVOR_ORDER)
+    of_sale = Window.partitionBy("sale_id")
+    in_time = of_sale.orderBy(F.col("landed").asc_nulls_first())
+    revenue = F.coalesce(line_revenue("quantity", to_money("unit_price")), zero_money())
+    states = (versions.select("landed", F.trunc(F.to_date("sold_at"), "month").alias("month"), revenue.alias("revenue"),
+                              F.lead("landed").over(in_time).alias("next"), F.min("landed").over(of_sale).alias("first"))
+              .withColumn("closing", F.expr("coalesce(landed <= month and (next is null or next > month), false)"))
+              .withColumn("final", F.col("next").isNull())
+              .withColumn("late", F.expr("final and coalesce(first > month, true)"))
+              .where("month is not null and (closing or final)"))
+
+    def total(state: str) -> F.Column:
+        return F.sum(F.when(F.col(state), F.col("revenue")).otherwise(zero_money())).cast(AMOUNT)
+
+    months = states.groupBy("month").agg(total("closing").alias("closing_revenue"), F.count_if("late").alias("late_sales"),
+                                         total("late").alias("late_revenue"), total("final").alias("final_revenue"))
+    moved = F.col("final_revenue") - F.col("closing_revenue")
+    return months.select("month", "closing_revenue", "late_sales", "late_revenue",
+                         (moved - F.col("late_revenue")).cast(AMOUNT).alias("correction_change"), "final_revenue",
+                         ratio_half_up(moved * F.lit(100), 2, F.col("closing_revenue"), 2, 2, AMOUNT).alias("restated_pct"))
