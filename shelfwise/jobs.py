@@ -116,9 +116,9 @@ def quality_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- refresh and checks
 
-def refresh_all(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The whole daily refresh into the ``dev`` environment of the lake."""
-    return refresh_plan.refresh_all(spark, raw_dir)
+def refresh_all(spark: SparkSession, raw_dir: str, strict: bool = False) -> DataFrame:
+    """The whole daily refresh into the ``dev`` environment of the lake; scheduled runs set ``strict``."""
+    return refresh_plan.refresh_all(spark, raw_dir, strict=strict)
 
 
 def _all_tables(m: Retail) -> dict[str, DataFrame]:
@@ -127,23 +127,29 @@ def _all_tables(m: Retail) -> dict[str, DataFrame]:
     return tables
 
 
-def _stored_report(m: Retail) -> DataFrame:
-    """The 22 checks over stored tables, column comments read from the catalog."""
-    lake = refresh_plan.default_lake(m.spark)
+def _tables_to_check(m: Retail) -> tuple[Lake, dict[str, DataFrame]]:
+    """All cleaned tables and marts, stored in an environment of their own.
+
+    Checks must see rows that break fail rules, which may never replace a published table.
+    """
+    published = refresh_plan.default_lake(m.spark)
+    lake = Lake(m.spark, published.root, f"{published.environment}_unchecked")
     cleaned = {t: lake.overwrite(m.cleaned(t), refresh_plan.CLEAN, t) for t in quality.CLEANED_TABLES}
-    published = refresh_plan.publish_marts(lake, cleaned, m.settings)
-    return quality.check_report(cleaned | published, refresh_plan.catalog_comments(lake), m.settings)
+    return lake, cleaned | refresh_plan.publish_marts(lake, cleaned, m.settings)
 
 
-def run_quality_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The 22 table checks; reports every result, then raises naming the failures."""
+def run_quality_checks(spark: SparkSession, raw_dir: str, strict: bool = False) -> DataFrame:
+    """The 22 table checks, stored as a report; scheduled runs set ``strict`` to raise naming the failures."""
     m = _model(spark, raw_dir)
-    return quality.run_checks(m.spark, _stored_report(m))
+    lake, tables = _tables_to_check(m)
+    return refresh_plan.run_quality_checks(m.spark, lake, tables, m.settings, strict)
 
 
 def quality_check_report(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The 22 table checks as a report, without raising."""
-    return _stored_report(_model(spark, raw_dir))
+    """The 22 table checks as a report that is neither stored nor raises."""
+    m = _model(spark, raw_dir)
+    lake, tables = _tables_to_check(m)
+    return quality.check_report(tables, refresh_plan.catalog_comments(lake), m.settings)
 
 
 def revenue_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -157,12 +163,8 @@ def key_uniqueness_report(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def documented_columns_report(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Publishes the marts as the refresh does, then lists undocumented columns
-    from the table catalog."""
-    m = _model(spark, raw_dir)
-    lake = refresh_plan.default_lake(m.spark)
-    cleaned = {t: m.cleaned(t) for t in quality.CLEANED_TABLES}
-    refresh_plan.publish_marts(lake, cleaned, m.settings)
+    """Stores the marts as the refresh does, then lists undocumented columns from the table catalog."""
+    lake, _ = _tables_to_check(_model(spark, raw_dir))
     return quality.undocumented_columns(refresh_plan.catalog_comments(lake))
 
 

@@ -7,7 +7,7 @@ only reported. No row is ever dropped by a rule.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -33,11 +33,14 @@ class ExpectationError(RuntimeError):
         super().__init__(f"{table}: fail rules violated: {detail}")
 
 
+def violations(rules: Sequence[Rule]) -> list[Column]:
+    """One aggregate per rule: rows where the predicate is not true."""
+    return [F.count_if(~F.coalesce(r.predicate, F.lit(False))).alias(r.name) for r in rules]
+
+
 def violation_counts(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One row, one column per rule: rows where the predicate is not true."""
-    return df.agg(*[
-        F.count_if(~F.coalesce(r.predicate, F.lit(False))).alias(r.name) for r in rules
-    ])
+    """One row, one column per rule, see :func:`violations`."""
+    return df.agg(*violations(rules))
 
 
 def expectation_rows(df: DataFrame, table_name: str, rules: Sequence[Rule]) -> DataFrame:
@@ -52,10 +55,13 @@ def expectation_rows(df: DataFrame, table_name: str, rules: Sequence[Rule]) -> D
 
 
 def check(df: DataFrame, table_name: str, rules: Sequence[Rule]) -> dict[str, int]:
-    """Evaluates every rule in one pass and raises :class:`ExpectationError`
-    naming each violated fail rule. Returns all counts, warn rules included."""
-    row = violation_counts(df, rules).first()
-    counts = {r.name: int(row[r.name]) for r in rules}
+    """Counts every rule in one pass over ``df`` and judges the counts with :func:`require_kept`."""
+    return require_kept(violation_counts(df, rules).first().asDict(), table_name, rules)
+
+
+def require_kept(counted: Mapping[str, int], table_name: str, rules: Sequence[Rule]) -> dict[str, int]:
+    """Raises :class:`ExpectationError` naming each violated fail rule; returns all counts, warn rules included."""
+    counts = {r.name: int(counted[r.name]) for r in rules}
     failures = [(r.name, counts[r.name]) for r in rules if r.action == FAIL and counts[r.name] > 0]
     if failures:
         raise ExpectationError(table_name, failures)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import config as C
@@ -196,15 +196,11 @@ def check_report(tables: Mapping[str, DataFrame], comments: DataFrame,
                     .otherwise("FAIL").alias("status")))
 
 
-CHECK_SCHEMA = "check_name string, problems bigint, status string"
-
-
-def run_checks(spark: SparkSession, report: DataFrame) -> DataFrame:
-    """Evaluates the report once, prints every result, then raises
-    :class:`QualityCheckError` naming each failing check."""
+def require_passed(report: DataFrame, strict: bool = True) -> DataFrame:
+    """Prints every result of a stored report and returns it; if ``strict``, failing checks raise :class:`QualityCheckError`."""
     rows = [(r["check_name"], r["problems"], r["status"]) for r in report.collect()]
     for name, problems, status in rows:
         print(f"check {name}: {problems} {status}")
-    if any(status == "FAIL" for _, _, status in rows):
+    if strict and any(status == "FAIL" for _, _, status in rows):
         raise QualityCheckError(rows)
-    return spark.createDataFrame(rows, CHECK_SCHEMA)
+    return report

@@ -9,15 +9,14 @@ the same tables.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config as C
-from ..operators.expectations import check
+from ..operators.expectations import require_kept, violations
 from ..session import prepare
 from ..sources import raw as R
-from ..sources.lake import CLEAN, MART, RAW, Lake, clustered, default_root
+from ..sources.lake import CHECKS, CLEAN, MART, RAW, Lake, clustered, default_root
 from . import cleanse, marts, quality
 
 STATES_TABLE = "states"
@@ -72,17 +71,17 @@ def ingest_states(spark: SparkSession, raw_states: DataFrame, lake: Lake) -> Dat
 
 
 def publish_checked(lake: Lake, df: DataFrame, table: str) -> DataFrame:
-    """Evaluates the table's rules on the built rows, then writes them only if
-    no fail rule is violated. The rows are persisted so the check and the
-    write share one computation."""
-    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = check(staged, table, cleanse.RULES[table]())
-        for rule, n in counts.items():
+    """Writes the built rows next to the published table and switches to them only if no fail rule is violated.
+
+    The rules are counted while the rows are written, so the rows are built once and kept nowhere else.
+    """
+    rules, counted = cleanse.RULES[table](), Observation()
+
+    def accept() -> None:
+        for rule, n in require_kept(counted.get, table, rules).items():
             print(f"expectation {table}.{rule}: {n} rows")
-        return lake.overwrite(staged, CLEAN, table)
-    finally:
-        staged.unpersist()
+
+    return lake.overwrite(df.observe(counted, *violations(rules)), CLEAN, table, accept=accept)
 
 
 def publish_cleaned(lake: Lake, settings: C.Settings = C.DEFAULT) -> dict[str, DataFrame]:
@@ -137,16 +136,19 @@ def catalog_comments(lake: Lake) -> DataFrame:
 
 
 def run_quality_checks(spark: SparkSession, lake: Lake, tables: dict[str, DataFrame],
-                       settings: C.Settings = C.DEFAULT) -> DataFrame:
-    """The 22 checks over the published tables; raises naming every failure."""
+                       settings: C.Settings = C.DEFAULT, strict: bool = True) -> DataFrame:
+    """The 22 checks over the published tables; stores the report, then raises naming every failure if ``strict``."""
     report = quality.check_report(tables, catalog_comments(lake), settings)
-    return quality.run_checks(spark, report)
+    return quality.require_passed(lake.overwrite(report.coalesce(1), CHECKS, "check_report"), strict)
 
 
 def refresh_all(spark: SparkSession, source_uri: str, lake: Lake | None = None,
-                settings: C.Settings = C.DEFAULT) -> DataFrame:
-    """The whole daily refresh; returns (table_name, row_count) of the ten
-    published tables, or raises at the first failed step."""
+                settings: C.Settings = C.DEFAULT, strict: bool = True) -> DataFrame:
+    """The whole daily refresh; returns (table_name, row_count) of the ten published tables.
+
+    Raises at the first failed step. The checks come last and withdraw nothing: failing ones are stored in
+    the check report, and raise only if ``strict``, as a scheduled run should be.
+    """
     prepare(spark)
     lake = lake or default_lake(spark, settings)
     ingest_raw_tables(spark, source_uri, lake)
@@ -155,5 +157,5 @@ def refresh_all(spark: SparkSession, source_uri: str, lake: Lake | None = None,
     published = publish_marts(lake, cleaned, settings)
     tables = {**cleaned, **published}
     counts = row_counts(tables)
-    run_quality_checks(spark, lake, tables, settings)
+    run_quality_checks(spark, lake, tables, settings, strict)
     return spark.createDataFrame(counts, COUNT_SCHEMA)

@@ -8,14 +8,14 @@ table, and a new load may change the schema.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-RAW, CLEAN, MART = "raw", "clean", "mart"
+RAW, CLEAN, MART, CHECKS = "raw", "clean", "mart", "checks"
 
 
 @dataclass(frozen=True)
@@ -49,25 +49,49 @@ class Lake:
     def ensure_namespace(self, layer: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace(layer)}`")
 
-    def overwrite(self, df: DataFrame, layer: str, name: str,
-                  partition_by: Sequence[str] = ()) -> DataFrame:
+    def overwrite(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = (),
+                  accept: Callable[[], object] | None = None) -> DataFrame:
         """Full, idempotent replace of a table, schema included; returns the stored table.
 
-        The rows go to a folder of their own first; only when they are complete does the name point
-        to them. A failed write leaves the table as it was. Folders of earlier versions stay.
+        The rows go to a folder of their own first; only when they are complete, and ``accept`` doesn't
+        raise, does the name point to them. A table with the same columns as before switches in one catalog
+        step, so readers always find it; only a new schema makes it vanish for a moment. A failed write
+        leaves the table as it was. Folders of earlier versions stay.
         """
         self.ensure_namespace(layer)
-        full = self.table_name(layer, name)
+        full, place = self.table_name(layer, name), self.location(layer, name)
         version = uuid4().hex
         staged = self.table_name(layer, f"{name}_{version}")
-        writer = df.write.format("parquet").option("path", f"{self.location(layer, name)}/{version}")
+        made = f"{place}/{version}" if self._exists(place) else place
+        writer = df.write.format("parquet").option("path", f"{place}/{version}")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(staged)
-        self.spark.sql(f"DROP TABLE IF EXISTS {full}")
-        self.spark.sql(f"ALTER TABLE {staged} RENAME TO {full}")
+        try:
+            if accept:
+                accept()
+        except Exception:
+            self.spark.sql(f"DROP TABLE {staged}")
+            self._delete(made)
+            raise
+        known = self.spark.catalog.tableExists(full)
+        if known and not partition_by and _columns(self.spark, full) == _columns(self.spark, staged):
+            self.spark.sql(f"ALTER TABLE {full} SET LOCATION '{place}/{version}'")
+            self.spark.sql(f"DROP TABLE {staged}")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {full}")
+            self.spark.sql(f"ALTER TABLE {staged} RENAME TO {full}")
         return self.spark.table(full)
 
+    def _exists(self, path: str) -> bool:
+        place = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return place.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(place)
+
+    def _delete(self, made: str) -> None:
+        """Deletes a folder that this call has written."""
+        place = self.spark._jvm.org.apache.hadoop.fs.Path(made)
+        place.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(place, True)
+
     def publish(self, df: DataFrame, layer: str, name: str, contract: Mapping[str, Column],
                 table_comment: str = "", partition_by: Sequence[str] = ()) -> DataFrame:
         """Stores ``df`` with the declared column types, column and table comments."""
@@ -89,6 +113,11 @@ class Lake:
         return self.spark.createDataFrame(rows, "table_name string, column_name string, comment string")
 
 
+def _columns(spark: SparkSession, table: str) -> list[tuple]:
+    """Name, type, comment and partitioning of each column of a stored table."""
+    return [(c.name, c.dataType, c.description, c.isPartition) for c in spark.catalog.listColumns(table)]
+
+
 def apply_contract(df: DataFrame, contract: Mapping[str, Column]) -> DataFrame:
     """Projects the contract's columns in order, cast, each carrying its comment."""
     return df.select(*[

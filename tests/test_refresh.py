@@ -6,9 +6,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise import jobs
 from shelfwise.plans import quality
 from shelfwise.plans import refresh as R
-from shelfwise.sources.lake import CLEAN, MART, RAW, Lake
+from shelfwise.sources.lake import CHECKS, CLEAN, MART, RAW, Lake
 from shelfwise.sources.raw import RAW_TABLES
 
 
@@ -38,10 +39,11 @@ def test_refresh_publishes_everything_then_raises_on_failed_checks(spark, data_d
     for mart in quality.MART_TABLES:
         assert lake.read(MART, mart).count() > 0
     assert R.catalog_comments(lake).where(F.col("comment").isNull()).count() == 0
+    stored = lake.read(CHECKS, "check_report").collect()
+    assert sorted(map(tuple, stored)) == sorted(failure.value.report)
     detail_rows = lake.read(MART, "sales_detail").count()
-    with pytest.raises(quality.QualityCheckError):
-        R.refresh_all(spark, f"{data_dir}/sf0.001", lake)
-    assert lake.read(MART, "sales_detail").count() == detail_rows
+    counts = {r["table_name"]: r["row_count"] for r in R.refresh_all(spark, f"{data_dir}/sf0.001", lake, strict=False).collect()}
+    assert len(counts) == 10 and counts["sales_detail"] == lake.read(MART, "sales_detail").count() == detail_rows
 
 
 def test_empty_source_is_refused_by_name(spark, data_dir, lake):
@@ -110,3 +112,37 @@ def test_refresh_returns_row_counts_when_every_check_passes(spark, data_dir, lak
                                      *quality.MART_TABLES])
     assert counts["quality_scorecard"] == 7
     assert counts["sales_detail"] == counts["sales"] == lake.read(CLEAN, "sales").count()
+
+
+def test_reports_leave_published_tables_alone(spark, data_dir):
+    jobs.clean_sales(spark, f"{data_dir}/sf0.001")
+    jobs.sales_by_time(spark, f"{data_dir}/sf0.001")
+    published = R.default_lake(spark)
+
+    def rows():
+        return {t: sorted(published.read(layer, t).collect()) for layer, t in ((CLEAN, "sales"), (MART, "sales_by_time"))}
+
+    before = rows()
+    assert len(jobs.run_quality_checks(spark, f"{data_dir}/odd").collect()) == 22
+    assert jobs.quality_check_report(spark, f"{data_dir}/odd").count() == 22
+    assert jobs.documented_columns_report(spark, f"{data_dir}/odd").count() == 0
+    assert rows() == before
+    with pytest.raises(quality.QualityCheckError, match="detail_not_null"):
+        jobs.run_quality_checks(spark, f"{data_dir}/odd", strict=True)
+
+
+def test_an_overwrite_switches_versions_in_one_step(spark, lake):
+    first = lake.overwrite(spark.range(5), CLEAN, "numbers")
+    steps, run = [], lake.spark.sql
+    lake.spark = type("Watched", (), {"sql": lambda self, text: steps.append(text) or run(text),
+                                      "__getattr__": lambda self, name: getattr(spark, name)})()
+    assert lake.overwrite(spark.range(7), CLEAN, "numbers").count() == 7 and first.count() == 5
+    assert [s.split(" SET ")[0] for s in steps if "numbers`" in s] == [f"ALTER TABLE {lake.table_name(CLEAN, 'numbers')}"]
+
+    def refuse():
+        raise ValueError("no")
+
+    with pytest.raises(ValueError, match="no"):
+        lake.overwrite(spark.range(9), CLEAN, "numbers", accept=refuse)
+    assert lake.read(CLEAN, "numbers").count() == 7
+    assert len([t for t in spark.catalog.listTables(lake.namespace(CLEAN)) if t.name.startswith("numbers")]) == 1
