@@ -319,7 +319,7 @@ def suspect_products(spark: SparkSession, raw_dir: str) -> DataFrame:
 def top_sellers_above_market(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Of the ten best-selling products, those priced above the market mean."""
     m = _model(spark, raw_dir)
-    return reports.top_sellers_above_market(m.sales_by_product, m.price_competitiveness, 10)
+    return reports.top_sellers_above_market(m.product_performance, m.price_competitiveness, 10)
 
 
 def weekday_leaders(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -329,7 +329,7 @@ def weekday_leaders(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def category_leaders(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The best-selling product of each category and its share of the category."""
-    return reports.category_leaders(_model(spark, raw_dir).sales_by_product)
+    return reports.category_leaders(_model(spark, raw_dir).product_performance)
 
 
 def price_band_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:

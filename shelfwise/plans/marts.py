@@ -16,6 +16,7 @@ from ..functions.calendar import weekday_of_date
 from ..functions.labels import price_position, revenue_segment
 from ..functions.money import AMOUNT, PRICE, mean_half_up, money_sum, ratio_half_up, zero_money
 from ..functions.text import titled_name
+from ..operators.lookup import join_many_to_one
 from ..operators.ranking import rank_global, rank_within
 from ..operators.setops import side_by_side
 from ..sources.lake import Column as Col
@@ -172,17 +173,21 @@ def sales_by_product(sales: DataFrame, products: DataFrame) -> DataFrame:
     return ranked_product_sales(product_totals(sales), products)
 
 
-def ranked_product_sales(totals: DataFrame, products: DataFrame) -> DataFrame:
-    """The product sales mart from the totals of each sold product (see :func:`product_totals`)."""
+def product_performance(totals: DataFrame, products: DataFrame) -> DataFrame:
+    """The totals of each sold product (see :func:`product_totals`) with its labels and mean ticket, not ranked."""
     attrs = products.select(F.col("product_id").alias("_pid"), "product_name", "category",
                             "brand", "price_band")
     joined = totals.join(attrs, totals["product_id"] == attrs["_pid"], "left").drop("_pid")
-    shaped = (with_product_labels(joined)
-              .withColumn("revenue", F.col("_revenue").cast(AMOUNT))
-              .withColumn("avg_ticket", mean_half_up(F.col("_revenue"), F.col("sale_count")))
-              .drop("_revenue"))
+    return (with_product_labels(joined)
+            .withColumn("revenue", F.col("_revenue").cast(AMOUNT))
+            .withColumn("avg_ticket", mean_half_up(F.col("_revenue"), F.col("sale_count")))
+            .drop("_revenue"))
+
+
+def ranked_product_sales(totals: DataFrame, products: DataFrame) -> DataFrame:
+    """The product sales mart from the totals of each sold product."""
     order = [F.col("revenue").desc(), F.col("product_id").asc_nulls_last()]
-    ranked = rank_global(shaped, order, "revenue_rank")
+    ranked = rank_global(product_performance(totals, products), order, "revenue_rank")
     ranked = rank_within(ranked, ["category"], order, "category_rank")
     return _project(ranked, SALES_BY_PRODUCT)
 
@@ -223,14 +228,13 @@ def sales_detail(sales: DataFrame, products: DataFrame, segments: DataFrame) ->
 
     Both lookups are row-preserving left joins on unique keys; adaptive
     execution picks broadcast or sort-merge from the measured sizes and splits
-    a hot customer's partition.
+    a hot product's or customer's sales over several tasks.
     """
     attrs = products.select(F.col("product_id").alias("_pid"), "product_name", "category",
                             "brand", "price_band")
     buyers = segments.select(F.col("customer_id").alias("_cid"), "customer_name", "state",
                              "region", "segment")
-    joined = (sales.join(attrs, sales["product_id"] == attrs["_pid"], "left")
-              .join(buyers, F.col("customer_id") == buyers["_cid"], "left"))
+    joined = join_many_to_one(join_many_to_one(sales, attrs, "product_id", "_pid"), buyers, "customer_id", "_cid")
     return _project(with_product_labels(joined), SALES_DETAIL)
 
 

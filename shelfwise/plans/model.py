@@ -67,6 +67,10 @@ class Retail:
     def sales_by_product(self) -> DataFrame:
         return marts.sales_by_product(self.sales, self.products)
 
+    @cached_property
+    def product_performance(self) -> DataFrame:
+        return marts.product_performance(marts.product_totals(self.sales), self.products)
+
     @cached_property
     def customer_segments(self) -> DataFrame:
         return marts.customer_segments(self.customers, self.sales, self.settings)

@@ -11,7 +11,7 @@ from ..functions.labels import order_index
 from ..functions.measures import slice_measures
 from ..functions.money import AMOUNT, PRICE, fraction, mean_half_up, money_sum, ratio_half_up
 from ..operators.setops import sorted_value_list, stack_results
-from ..operators.topk import top_k, top_n_then_filter
+from ..operators.topk import top_k
 
 
 def _ticket(revenue: str, count: str) -> F.Column:
@@ -166,14 +166,14 @@ def suspect_products(pricing: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def top_sellers_above_market(by_product: DataFrame, pricing: DataFrame, n: int = 10) -> DataFrame:
-    """Of the n highest-revenue products (stored rank), those priced above the market mean."""
-    top = top_n_then_filter(by_product, "revenue_rank", n, F.lit(True)).select(
-        "revenue_rank", "product_id", "product_name", "revenue")
+    """Of the n products with the highest revenue, those priced above the market mean, with their place among the n."""
+    order = [F.col("revenue").desc(), F.col("product_id").asc_nulls_last()]
+    top = top_k(by_product.select("product_id", "product_name", "revenue"), order, n, "revenue_rank")
     prices = pricing.select(F.col("product_id").alias("_pid"), "gap_vs_avg_pct", "price_position",
                             "has_suspect_price")
     return (top.join(prices, top["product_id"] == prices["_pid"], "inner")
             .where(F.col("gap_vs_avg_pct") > 0)
-            .drop("_pid")
+            .select("revenue_rank", "product_id", "product_name", "revenue", "gap_vs_avg_pct", "price_position", "has_suspect_price")
             .orderBy("revenue_rank"))
 
 
@@ -193,14 +193,15 @@ def weekday_leaders(by_time: DataFrame) -> DataFrame:
 
 
 def category_leaders(by_product: DataFrame) -> DataFrame:
-    """The best-selling product of each category, with its share of the category."""
-    totals = (by_product.groupBy(F.col("category").alias("_cat"))
-              .agg(money_sum("revenue").alias("category_revenue")))
-    leaders = by_product.where(F.col("category_rank") == 1)
-    return (leaders.join(totals, leaders["category"].eqNullSafe(totals["_cat"]), "inner")
-            .select("category", "product_id", "product_name", "brand", "revenue", "sale_count",
-                    "category_revenue",
-                    fraction(F.col("revenue"), F.col("category_revenue")).alias("revenue_share"))
+    """The best-selling product of each category, with its share of the category.
+
+    One aggregate keeps the best product of each category in every task, so products are never ranked.
+    """
+    best = F.min(F.struct((-F.col("revenue")).alias("less"), F.col("product_id").isNull().alias("unnamed"), "product_id",
+                          "product_name", "brand", "sale_count", "revenue")).alias("best")
+    leaders = by_product.groupBy("category").agg(best, money_sum("revenue").alias("category_revenue"))
+    return (leaders.select("category", "best.product_id", "best.product_name", "best.brand", "best.revenue", "best.sale_count",
+                           "category_revenue", fraction(F.col("best.revenue"), F.col("category_revenue")).alias("revenue_share"))
             .orderBy(F.col("revenue").desc(), "category"))
 
 

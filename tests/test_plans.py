@@ -4,7 +4,7 @@ and mart plans, and dashboard filters pushed into the Parquet scan."""
 import tempfile
 
 from shelfwise import jobs
-from shelfwise.plans import dashboards, marts
+from shelfwise.plans import dashboards, marts, reports
 from shelfwise.plans.model import Retail
 from shelfwise.sources.lake import MART, Lake
 
@@ -63,3 +63,34 @@ def test_sales_figures_join_no_table_whose_columns_they_do_not_use(spark, data_d
     for report in (jobs.sales_kpis, jobs.revenue_by_hour):
         plan = report(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
         assert "Join" not in plan
+
+
+def test_a_hot_customer_is_split_over_several_tasks(spark, data_dir):
+    low = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+           "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.shuffle.partitions": "24",
+           "spark.sql.adaptive.coalescePartitions.enabled": "false",
+           "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+           "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {key: spark.conf.get(key, None) for key in low}
+    for key, value in low.items():
+        spark.conf.set(key, value)
+    try:
+        sales = Retail(spark, f"{data_dir}/sf0.01").sales_detail.groupBy("region", "category").sum("revenue")
+        sales.collect()
+        [join] = [line for line in plan_of(sales).split("== Initial Plan ==")[0].split("\n") if "Join" in line and "[customer_id" in line and "region" not in line][:1]
+        assert "skew=true" in join
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_best_products_are_found_without_ranking_all(spark, data_dir):
+    m = Retail(spark, f"{data_dir}/sf0.001")
+    products, pricing = m.product_performance, m.price_competitiveness
+    spark.sparkContext.setJobGroup("planning", "building two reports")
+    try:
+        reports.category_leaders(products)
+        reports.top_sellers_above_market(products, pricing)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
