@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +37,12 @@ def durable(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Lets Spark delete the shuffle files of finished steps now, not when the driver next collects its garbage."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def row_key(id_col: str, text_col: str) -> list[Column]:
     """Two numbers, ``k1`` and ``k2``, that name a document by its id and its text.
 

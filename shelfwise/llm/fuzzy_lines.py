@@ -1,37 +1,41 @@
 """Lines that repeat across a corpus, exactly or with small changes.
 
 A line is the set of its runs of five characters, one from each position, so every character
-up to the last counts and one changed word breaks only the few runs that touch it. Each of 120
-hash functions keeps its smallest value over the set (MinHash), and each of 40 buckets is named by
+up to the last counts and one changed word breaks only the few runs that touch it. Hash functions
+keep their smallest value over the set (MinHash), and each of 40 buckets is named by
 six of these values, so two lines that share three quarters of their runs meet with a probability
-of about 0.998. Links are confirmed on the full sets and joined to groups, and one line
+of 0.9996. Links are confirmed on the full sets and joined to groups, and one line
 of each group stays: the first, by document id and line number.
 
 The sets are built with NumPy inside the tasks: a line has nearly as many runs as characters, and
-SQL functions would make a string of each.
+SQL functions would make a string of each. Buckets are dealt out in two halves, so that only half of
+them lie on disk at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .frames import durable, join_facts, row_key
+from .frames import durable, join_facts, release_shuffles, row_key
 from .hashing import mixed, run_hashes
 from .similar import similar_groups
 
 RUN_CHARS = 5
 SHARED_PERCENT = 75
-BANDS, BAND_VALUES = 40, 6
-_VALUES = 120
+#: Buckets of a line in each half, and how many values name one.
+BANDS, BAND_VALUES = 20, 6
+HALVES = 2
+_VALUES = BANDS * BAND_VALUES
 _random = np.random.default_rng(11)
-_FLIPS, _FACTORS = _random.integers(0, 1 << 32, (2, _VALUES), np.uint32) | np.array([[0], [1]], np.uint32)
-#: The values that name each bucket; every value serves in two of them.
-_CHOSEN = np.concatenate([_random.permutation(_VALUES) for _ in range(BANDS * BAND_VALUES // _VALUES)]).reshape(BANDS, -1)
+#: What makes a hash function of each value: bits to flip and an odd factor.
+_FLIPS, _FACTORS = _random.integers(0, 1 << 32, (2, HALVES, _VALUES), np.uint32) | np.array([0, 1], np.uint32)[:, None, None]
 #: Lines over the threshold differ in about 8 of 64 sketch bits, and in more than this once in ten million pairs.
 _SKETCH_RADIUS = 24
 _LINES_AT_ONCE = 100
@@ -48,22 +52,55 @@ def _runs(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return (hashes >> np.uint64(32)).astype(np.uint32), np.cumsum(counts) - counts
 
 
-def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The buckets of each line and a sketch of 64 bits, one from each of as many MinHash values."""
-    for whole in batches:
-        for at in range(0, len(whole), _LINES_AT_ONCE):
-            batch = whole.slice(at, _LINES_AT_ONCE)
-            runs, begins = _runs(batch["line"].to_pylist())
-            values = np.stack([np.minimum.reduceat((runs ^ flip) * factor, begins)
-                               for flip, factor in zip(_FLIPS, _FACTORS, strict=True)]).astype(np.uint64)
-            keys = np.repeat(np.arange(1, BANDS + 1, dtype=np.uint64)[:, None], len(batch), 1)
-            for i in range(BAND_VALUES):
-                keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + values[_CHOSEN[:, i]])
-            bits = np.bitwise_or.reduce((mixed(values[:64]) & np.uint64(1)) << np.arange(64, dtype=np.uint64)[:, None])
-            offsets = pa.array(np.arange(0, BANDS * len(batch) + 1, BANDS, dtype=np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [batch["node"], pa.ListArray.from_arrays(offsets, pa.array(keys.T.ravel().view(np.int64))),
-                 pa.array(bits.view(np.int64))], names=["node", "keys", "sketch"])
+def signatures(lines: list[bytes], half: int) -> tuple[np.ndarray, np.ndarray]:
+    """The names of each line's buckets (one row per bucket), and a sketch of 64 bits, one from each of as many values."""
+    runs, begins = _runs(lines)
+    values = np.stack([np.minimum.reduceat((runs ^ flip) * factor, begins)
+                       for flip, factor in zip(_FLIPS[half], _FACTORS[half], strict=True)]).astype(np.uint64)
+    keys = np.repeat(np.arange(half * BANDS + 1, (half + 1) * BANDS + 1, dtype=np.uint64)[:, None], len(lines), 1)
+    for i in range(BAND_VALUES):
+        keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + values[i * BANDS:(i + 1) * BANDS])
+    return keys, np.bitwise_or.reduce((mixed(values[:64]) & np.uint64(1)) << np.arange(64, dtype=np.uint64)[:, None])
+
+
+def _rows(key: np.ndarray, node: np.ndarray, sketch: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in (key, node, sketch)], names=["key", "node", "sketch"])
+
+
+def _buckets(half: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A row for each line (node, line) and bucket."""
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, len(whole), _LINES_AT_ONCE):
+                batch = whole.slice(at, _LINES_AT_ONCE)
+                keys, sketch = signatures(batch["line"].to_pylist(), half)
+                yield _rows(keys.ravel(), np.tile(batch["node"].to_numpy(), BANDS), np.tile(sketch, BANDS))
+    return keyed
+
+
+def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by bucket, those in company; two lines that met by chance need no comparison of their sets.
+
+    Up to two rows of a bucket wait for the next batch; a larger bucket passes through as it comes.
+    """
+    waiting, large = [np.empty(0, np.int64)] * 3, None
+    for batch in chain(batches, [None]):
+        new = [np.empty(0, np.int64)] * 3 if batch is None else [c.to_numpy() for c in batch.columns]
+        key, node, sketch = (np.concatenate(c) for c in zip(waiting, new, strict=True))
+        if not len(key):
+            continue
+        first = np.flatnonzero(np.diff(key, prepend=key[0] - 1 if key[0] > 0 else key[0] + 1))
+        size = np.diff(first, append=len(key))
+        apart = np.bitwise_count((sketch[first] ^ sketch[first + size - 1]).view(np.uint64))
+        stay = (size > 2) | (size == 2) & (apart <= _SKETCH_RADIUS) | (key[first] == large if large is not None else False)
+        end = len(key)
+        if batch is not None and (size[-1] > 2 or key[-1] == large):
+            large = key[-1]
+        elif batch is not None:
+            end, stay[-1] = first[-1], False
+        waiting = [c[end:] for c in (key, node, sketch)]
+        kept = np.repeat(stay, size)
+        yield _rows(key[kept], node[kept], sketch[kept])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,23 +127,23 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lines = _lines(docs, id_col, text_col)
     nodes = durable(lines.select("node", F.struct("id", "k1", "k2", "line_no").alias("place"), "line")
                     .groupBy("node").agg(F.min("place").alias("first"), F.count("*").alias("copies"),
-                                         F.first("line").alias("line")))
-    texts = nodes.where(F.char_length("line") >= RUN_CHARS).select("node", F.col("line").cast("binary").alias("line"))
-    keys = (texts.mapInArrow(_keys, "node binary, keys array<long>, sketch long")
-            .select(F.explode("keys").alias("key"), "node", "sketch"))
-    # most buckets hold one line: they are found by their keys alone, before any line travels
-    shared = durable(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"))
-    buckets = durable(keys.join(shared, "key", "left_semi"))
-    # two lines that met by chance need no comparison of their sets
-    chance = (buckets.groupBy("key").agg(F.count("*").alias("n"), F.expr("bit_xor(sketch)").alias("apart"))
-              .where((F.col("n") == 2) & (F.bit_count("apart") > _SKETCH_RADIUS)).select("key"))
+                                         F.first("line").alias("line"))
+                    .withColumn("no", F.monotonically_increasing_id()))
+    texts = nodes.where(F.char_length("line") >= RUN_CHARS).select(F.col("no").alias("node"), F.col("line").cast("binary").alias("line"))
+    schema = "key long, node long, sketch long"
+    met = []
+    for half in range(HALVES):
+        release_shuffles(docs.sparkSession)
+        dealt = texts.mapInArrow(_buckets(half), schema).repartition("key").sortWithinPartitions("key")
+        met.append(durable(dealt.mapInArrow(_met, schema).select("key", "node")))
+    release_shuffles(docs.sparkSession)
 
     def sets_of(wanted: DataFrame) -> DataFrame:
-        return texts.join(wanted, "node", "left_semi").mapInArrow(_sets, "node binary, shingles array<int>")
+        return texts.join(wanted, "node", "left_semi").mapInArrow(_sets, "node long, shingles array<int>")
 
-    roots = similar_groups(buckets.join(chance, "key", "left_anti").select("key", "node"), sets_of, SHARED_PERCENT)
-    members = (nodes.join(roots, "node", "left")
-               .select("node", "first", "copies", F.coalesce("root", "node").alias("group")))
+    roots = similar_groups(reduce(DataFrame.union, met), sets_of, SHARED_PERCENT)
+    members = (nodes.join(roots.toDF("no", "root"), "no", "left")
+               .select("node", "first", "copies", F.coalesce("root", "no").alias("group")))
     groups = (members.groupBy("group").agg(F.min("first").alias("kept"), F.sum("copies").alias("lines"))
               .where("lines > 1"))
     kept = durable(members.select("group", "node").join(groups, "group").select("node", "kept"))

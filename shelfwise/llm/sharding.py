@@ -20,19 +20,20 @@ BUCKET_BYTES = 32 << 20
 _ADDED = ("shard", "slot", "_bucket", "_place", "_turn")
 
 
-def shuffled_shards(docs: DataFrame, shards: int = 16, seed: int = 0, text_col: str = "text",
+def shuffled_shards(docs: DataFrame, shards: int = 16, seed: int = 0,
                     bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """All rows with their ``shard`` (0 to ``shards`` - 1) and ``slot`` in it (0, 1, 2, ...).
 
     The sizes of two shards differ by one row at most. Rows repeated exactly are spread like
-    all others, since the part of the input that a row comes from enters its hash; the same
-    files read in the same splits give the same order. Columns of ``docs`` named ``shard`` or
+    all others, since a row's number in the input enters its hash; the same files read in the same splits
+    give the same order. ``docs`` must be stored rows, which have the same numbers when a lost task runs again. Columns of ``docs`` named ``shard`` or
     ``slot`` are replaced. NULL texts and ids are rows like any other; no rows give no rows.
     """
     docs = docs.drop(*_ADDED)
-    total = docs.agg(F.sum(F.coalesce(F.octet_length(text_col), F.lit(0)) + 64)).first()[0] or 0
+    long = [F.coalesce(F.octet_length(F.col(f"`{c}`")), F.lit(0)) for c, kind in docs.dtypes if kind in ("string", "binary")]
+    total = docs.agg(F.sum(sum(long, F.lit(64)))).first()[0] or 0
     buckets = max(shards, math.ceil(total / bucket_bytes))
-    turn = F.xxhash64(F.lit(seed), F.spark_partition_id(), *[F.col(f"`{c}`") for c in docs.columns])
+    turn = F.xxhash64(F.lit(seed), F.monotonically_increasing_id())
     scattered = docs.withColumn("_turn", turn).withColumn("_bucket", F.pmod("_turn", F.lit(buckets)).cast("int"))
 
     def shuffle(bucket: pa.Table) -> pa.Table:

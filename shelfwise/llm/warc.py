@@ -55,7 +55,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     header = F.concat_ws(
         "", F.lit("WARC/1.1"), _field("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         _field("WARC-Record-ID", _uri(F.col("id"))), _field("WARC-Target-URI", F.col("url")),
-        _field("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        _field("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         _field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         _field("WARC-Refers-To", only_revisits[0]), _field("WARC-Refers-To-Target-URI", only_revisits[1]),
         _field("WARC-Profile", only_revisits[2]), _field("Payload-Length", F.col("bytes")),

@@ -1,19 +1,21 @@
 """Corpus operators against plain versions of the same rules, on small made-up texts."""
 
+import gzip
 import hashlib
 import random
 import re
 from collections import Counter, defaultdict
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.decontamination import benchmark_leaks, without_leaks
-from shelfwise.llm.fuzzy_lines import drop_repeated_lines, repeated_lines
+from shelfwise.llm.fuzzy_lines import _SKETCH_RADIUS, drop_repeated_lines, repeated_lines, signatures
 from shelfwise.llm.mixing import mix_sources
 from shelfwise.llm.near_duplicates import keep_one_of_each_group, near_duplicates
-from shelfwise.llm.quality_rules import apply_quality_rules
+from shelfwise.llm.quality_rules import apply_quality_rules, passes
 from shelfwise.llm.sharding import shuffled_shards
 from shelfwise.llm.substrings import cut_repeated_passages
 from shelfwise.llm.warc import read_archives, write_archives
@@ -114,6 +116,12 @@ def test_shards_are_equal_and_whole(docs, nothing):
     assert shuffled_shards(nothing, 4).count() == 0
 
 
+def test_copies_of_one_row_are_spread_over_all_slots(spark):
+    docs = spark.range(2400).selectExpr("if(id between 1000 and 1399, -1, id) as doc_id", "'made up' as text").coalesce(1)
+    slots = [r.slot for r in shuffled_shards(docs, 16).where("doc_id = -1").select("slot").collect()]
+    assert len(slots) == 400 and all(40 < sum(low <= s < low + 30 for s in slots) < 120 for low in range(0, 150, 30))
+
+
 def test_sources_reach_their_targets(spark, nothing):
     docs = spark.createDataFrame([(i, made_up(20 + i % 7, i), None if i % 10 == 0 else "abc"[i % 3]) for i in range(600)],
                                  "doc_id long, text string, source string")
@@ -142,6 +150,14 @@ def test_quality_rules(spark, docs, nothing):
     assert apply_quality_rules(docs).count() == len(ROWS) and apply_quality_rules(nothing).count() == 0
 
 
+def test_boilerplate_is_more_than_one_common_word(spark):
+    # made-up lines in four languages
+    stay = ["She baked cookies for the whole street.", "Die Kinder essen gern Kekse und Cookies.", "Il a tous les droits."]
+    go = ["This site uses cookies.", "© 2020 ACME. Alle Rechte vorbehalten.", "Tous droits réservés.", "Lea nuestra POLÍTICA DE PRIVACIDAD."]
+    lines = spark.createDataFrame([(x,) for x in stay + go], "line string")
+    assert [r.line for r in lines.where(passes(F.col("line"))).collect()] == stay
+
+
 def test_leaks_are_found_and_cut(spark, docs, nothing):
     items = spark.createDataFrame([(1, " ".join(OTHER.split()[20:50]).upper()), (2, made_up(30, 77)), (3, None), (4, ""),
                                    (5, edited(" ".join(BASE.split()[5:45]), 2))], "item_id long, text string")
@@ -201,6 +217,20 @@ def test_fuzzy_lines_equal_all_pairs(spark):
     assert {tuple(r) for r in repeated_lines(docs).select("id", "kept_id").collect()} == expected
 
 
+def test_sketches_let_no_near_copy_go():
+    """Two lines alone in a bucket are compared only if their sketches are close; no pair over the threshold may fail that."""
+    rng, far, tried = random.Random(3), 0, 0
+    for i in range(4000):
+        line = made_up(rng.randint(8, 60), 5000 + i)
+        other = edited(line, *rng.sample(range(len(line.split())), max(1, len(line.split()) // 12)))
+        a, b = ({x[j:j + 5] for j in range(len(x) - 4)} for x in (line, other))
+        if 0.75 <= len(a & b) / len(a | b) < 0.85:
+            tried += 1
+            sketch = signatures([line.encode(), other.encode()], i % 2)[1]
+            far += int(sketch[0] ^ sketch[1]).bit_count() > _SKETCH_RADIUS
+    assert tried > 1000 and not far
+
+
 def test_different_lines_with_one_beginning_stay(spark):
     # made-up lines that agree in their first 32 characters
     rows = [(1, "https://en.wikipedia.org/wiki/history_of_france"), (2, "https://en.wikipedia.org/wiki/hitchhiking"),
@@ -213,7 +243,14 @@ def test_archives_round_trip(spark, tmp_path):
     page, late = "<p>\r\n\r\nWARC/1.1\r\n" + "é" * 600, "<b>" + "x" * 2000
     rows = [(1, "http://a/1", page), (2, "http://a/2\r\nInjected: yes", page), (3, None, late), (4, "u", None), (5, "u", ""),
             (6, "u", "small"), (7, "u", "small"), (None, "u", late)]
-    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "archives"))
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "archives"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    dates = {line[11:] for f in (tmp_path / "archives").glob("*.gz") for line in gzip.open(f, "rt", encoding="utf-8", newline="\r\n").read().split("\r\n")
+             if line.startswith("WARC-Date: ")}
+    assert all(abs(datetime.fromisoformat(d) - datetime.now(timezone.utc)) < timedelta(minutes=10) for d in dates) and dates
     found = {(r.id, r.payload_digest): r for r in read_archives(spark, str(tmp_path / "archives")).collect()}
     assert len(found) == len(rows)
     for page_id, _, html in rows:
