@@ -36,10 +36,14 @@ def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats or leaves out documents so that the sources reach their target weights."""
-    mixed = mix_sources(docs, by_rank()).where("taken > 0")
-    copies = F.explode(F.sequence(F.lit(1), (F.col("taken") / F.col("size")).cast("int")))
-    return mixed.withColumn("_copy", copies).select(*[F.col(f"`{c}`") for c in docs.columns])
+    """Repeats or leaves out documents so that the sources reach their target weights.
+
+    A document's columns travel as one, whatever their names.
+    """
+    rows = docs.select("doc_id", "text", "source", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+    mixed = mix_sources(rows, by_rank()).where("taken > 0")
+    copies = F.explode(F.sequence(F.lit(1), (F.col("taken") / F.col("size")).cast("int"))).alias("copy")
+    return mixed.select("document", copies).select("document.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
