@@ -22,12 +22,12 @@ SHOUTING = r"(\S[!?]{2,}\s+){3}"
 NAVIGATION = r"(\S\s+[|»›>·•]+\s+[^|»›>·•]{1,40}){3}|[|»›>·•]\s*$"
 #: Legal and technical phrases in English, German, French and Spanish that say nothing about the text around them.
 #: Each has several words, or one that prose hardly uses, so that a recipe for cookies stays.
-BOILERPLATE = "(?iu)(" + "|".join((
+BOILERPLATE = r"(?i)\b(" + "|".join((
     "all rights reserved", "licensed under", "released under the", "terms of (use|service)", "privacy policy",
     "(uses?|accept|store|enable) (all |our )?cookies", "cookie (policy|settings)", "enable javascript", "subscribe to our", "click here",
-    "alle rechte vorbehalten", "lizenziert unter", "datenschutzerklärung", "nutzungsbedingungen", "(verwendet|verwenden) cookies",
-    "tous droits réservés", "sous licence", "politique de confidentialité", "conditions d['’]utilisation", "(utilise|utilisons) des cookies",
-    "todos los derechos reservados", "bajo la licencia", "política de privacidad", "condiciones de uso", "(utiliza|usa|utilizamos) cookies")) + ")"
+    "alle rechte vorbehalten", "lizenziert unter", "datenschutzerkl[äÄ]rung", "nutzungsbedingungen", "(verwendet|verwenden) cookies",
+    "tous droits r[éÉ]serv[éÉ]s", "sous licence", "politique de confidentialit[éÉ]", "conditions d['’]utilisation", "(utilise|utilisons) des cookies",
+    "todos los derechos reservados", "bajo la licencia", "pol[íÍ]tica de privacidad", "condiciones de uso", "(utiliza|usa|utilizamos) cookies")) + ")"
 
 
 def passes(line: Column) -> Column:
