@@ -27,14 +27,23 @@ def shared_path(spark: SparkSession, name: str) -> str:
 def durable(df: DataFrame) -> DataFrame:
     """Writes the rows as Parquet below the session's checkpoint folder and reads them back.
 
-    The files outlive any executor and are deleted when the application ends.
+    The files outlive any executor and are deleted when the application ends, or by :func:`discard`.
     """
     spark = df.sparkSession
     path = shared_path(spark, "rows")
     df.write.parquet(path)
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
     place.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(place)
-    return spark.read.schema(df.schema).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    stored._written_to = place
+    return stored
+
+
+def discard(*stored: DataFrame) -> None:
+    """Deletes the files that :func:`durable` wrote for rows that no later step reads, and the shuffle files before them."""
+    for rows in stored:
+        rows._written_to.getFileSystem(rows.sparkSession._jsc.hadoopConfiguration()).delete(rows._written_to, True)
+    release_shuffles(stored[0].sparkSession)
 
 
 def release_shuffles(spark: SparkSession) -> None:
