@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +12,9 @@ from ..session import ensure_checkpoint_dir
 #: What separates words: a space, tab, newline, vertical tab, form feed or carriage return.
 BLANKS = r"[\x20\x09-\x0D]+"
 
+#: Else Spark keeps shuffle files until the driver happens to collect its garbage.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def words(text: Column) -> Column:
     """The words of a text as an array; none for NULL."""
@@ -27,11 +29,17 @@ def shared_path(spark: SparkSession, name: str) -> str:
 def durable(df: DataFrame) -> DataFrame:
     """Writes the rows as Parquet below the session's checkpoint folder and reads them back.
 
-    The files outlive any executor and are deleted when the application ends, or by :func:`discard`.
+    The files outlive any executor and are deleted when the application ends, or by :func:`discard`. What was
+    shuffled for them is deleted as soon as they are written.
     """
     spark = df.sparkSession
     path = shared_path(spark, "rows")
-    df.write.parquet(path)
+    before = spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
     place.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(place)
     stored = spark.read.schema(df.schema).parquet(path)
@@ -40,16 +48,9 @@ def durable(df: DataFrame) -> DataFrame:
 
 
 def discard(*stored: DataFrame) -> None:
-    """Deletes the files that :func:`durable` wrote for rows that no later step reads, and the shuffle files before them."""
+    """Deletes the files that :func:`durable` wrote for rows that no later step reads."""
     for rows in stored:
         rows._written_to.getFileSystem(rows.sparkSession._jsc.hadoopConfiguration()).delete(rows._written_to, True)
-    release_shuffles(stored[0].sparkSession)
-
-
-def release_shuffles(spark: SparkSession) -> None:
-    """Lets Spark delete the shuffle files of finished steps now, not when the driver next collects its garbage."""
-    gc.collect()
-    spark._jvm.System.gc()
 
 
 def row_key(id_col: str, text_col: str) -> list[Column]:

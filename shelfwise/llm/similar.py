@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .frames import discard, durable, join_facts, release_shuffles
+from .frames import discard, durable, join_facts
 
 
 def crowded(keys: DataFrame) -> DataFrame:
@@ -61,7 +61,6 @@ def similar_groups(keys: DataFrame, sets_of: Callable[[DataFrame], DataFrame], p
     # an item has the same turn in all its buckets, so buckets with the same items elect the same centre
     buckets = durable(crowded(keys).withColumn("turn", F.xxhash64("node")))
     sets = durable(sets_of(buckets.select("node").distinct()))
-    release_shuffles(sets.sparkSession)
     labels = sets.select("node", F.col("node").alias("root"))
 
     def relabelled(links: DataFrame) -> DataFrame:
@@ -91,7 +90,6 @@ def similar_groups(keys: DataFrame, sets_of: Callable[[DataFrame], DataFrame], p
         if waiting.isEmpty():
             discard(waiting, members, sets, buckets)
             return labels
-        release_shuffles(waiting.sparkSession)
         labels = relabelled(_linked(waiting, waiting.where("chosen"), percent))
         discard(waiting, members)
         before, centres = centres, centres * 4096
