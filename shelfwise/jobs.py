@@ -9,11 +9,13 @@ lazily and leave planning to Catalyst.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import config as C
-from .plans import audits, dashboards, incremental, marts, quality, reports, trends
+from .plans import audits, dashboards, history, incremental, marts, quality, reports, selling, trends
 from .plans import refresh as refresh_plan
 from .plans.model import Retail
 from .sources import raw as R
@@ -454,6 +456,37 @@ def month_close_restatement(spark: SparkSession, raw_dir: str) -> DataFrame:
     return trends.month_close_restatement(_model(spark, raw_dir).raw(R.RAW_SALES))
 
 
+def sales_history(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Stores every state each sale has been in; with ``as_of``, returns the sales as known at that instant."""
+    m = _model(spark, raw_dir)
+    periods = history.sales_history(m.raw(R.RAW_SALES))
+    return history.known_at(refresh_plan.default_lake(m.spark).overwrite(periods, refresh_plan.CLEAN, "sales_history"), as_of)
+
+
+# ---------------------------------------------------------------- worklists
+
+def demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Units each product will sell in the next four weeks, for purchasing."""
+    return selling.demand_forecast(_model(spark, raw_dir).sales)
+
+
+def lapsing_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customers silent for longer than ever before, with their value."""
+    m = _model(spark, raw_dir)
+    return selling.lapsing_customers(m.sales, m.customer_segments)
+
+
+def discount_cost_by_product(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What discounts cost per product, and which products were the cheapest anyway."""
+    m = _model(spark, raw_dir)
+    return selling.discount_cost_by_product(m.sales, m.catalog, m.price_competitiveness)
+
+
+def related_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """For each product, the five others most often bought by the same customers."""
+    return selling.related_products(_model(spark, raw_dir).sales)
+
+
 # ---------------------------------------------------------------- streams
 
 def _stream_root(spark: SparkSession, raw_dir: str, name: str) -> str:

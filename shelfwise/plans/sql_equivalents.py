@@ -671,6 +671,65 @@ SELECT r.load_date, r.records, r.quarantined, coalesce(new_sales, 0) AS new_sale
        coalesce(latest_sale_date > lag(latest_sale_date) OVER (ORDER BY r.load_date), latest_sale_date IS NOT NULL) AS date_advanced
 FROM (SELECT load_date, count(*) AS records, count(*) FILTER (NOT valid) AS quarantined FROM checked GROUP BY 1) r
 JOIN latest USING (load_date) LEFT JOIN changes USING (load_date)""",
+    "sales_history": """
+, landed AS (
+  SELECT *, row(sold_at, customer_id, product_id, channel, quantity, unit_price) AS content FROM raw_sales
+  QUALIFY row_number() OVER (PARTITION BY sale_id, ingested_at ORDER BY sold_at, customer_id, product_id, channel, quantity, unit_price) = 1),
+opened AS (
+  SELECT * FROM landed WINDOW w AS (PARTITION BY sale_id ORDER BY ingested_at)
+  QUALIFY row_number() OVER w = 1 OR content IS DISTINCT FROM lag(content) OVER w)
+SELECT sale_id, row_number() OVER w AS version, ingested_at AS valid_from, lead(ingested_at) OVER w AS valid_to, sold_at,
+       customer_id, product_id, channel, quantity, CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(10,2)) AS unit_price,
+       CAST(quantity * CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(10,2)) AS DECIMAL(18,2)) AS revenue
+FROM opened WINDOW w AS (PARTITION BY sale_id ORDER BY ingested_at)""",
+    "demand_forecast": """
+, dated AS (SELECT product_id, sale_date, coalesce(quantity, 0) AS units, (SELECT max(sale_date) FROM sales WHERE product_id IS NOT NULL) AS today
+            FROM sales WHERE product_id IS NOT NULL AND sale_date IS NOT NULL),
+spans AS (
+  SELECT product_id, today, min(sale_date) AS first_sale,
+         coalesce(sum(units) FILTER (sale_date BETWEEN today - 55 AND today - 28), 0) AS previous_units,
+         coalesce(sum(units) FILTER (sale_date > today - 28), 0) AS recent_units,
+         coalesce(sum(units) FILTER (sale_date BETWEEN today - 195 AND today - 28), 0) AS known_then,
+         coalesce(sum(units) FILTER (sale_date > today - 168), 0) AS known_now
+  FROM dated GROUP BY product_id, today)
+SELECT product_id, CAST(previous_units AS BIGINT) AS previous_units, CAST(recent_units AS BIGINT) AS recent_units,
+       greatest(0.0, CAST(known_then AS DOUBLE) * 28 / greatest(28, least(168, today - 27 - first_sale))) AS recent_forecast,
+       greatest(0.0, CAST(known_now AS DOUBLE) * 28 / greatest(28, least(168, today + 1 - first_sale))) AS next_forecast
+FROM spans""",
+    "lapsing_customers": """
+, days AS (
+  SELECT customer_id, sale_date, sale_date - lag(sale_date) OVER (PARTITION BY customer_id ORDER BY sale_date) AS gap
+  FROM (SELECT DISTINCT customer_id, sale_date FROM sales WHERE sale_date IS NOT NULL)),
+silent AS (
+  SELECT customer_id, max(sale_date) AS last_purchase_date, max(gap) AS longest_gap_days,
+         (SELECT max(sale_date) FROM sales) - max(sale_date) AS silent_days
+  FROM days GROUP BY customer_id)
+SELECT customer_id, customer_name, state, region, segment, revenue, revenue_rank, last_purchase_date,
+       CAST(silent_days AS INTEGER) AS silent_days, CAST(longest_gap_days AS INTEGER) AS longest_gap_days
+FROM customer_segments JOIN silent USING (customer_id) WHERE silent_days > longest_gap_days""",
+    "discount_cost_by_product": f"""
+, discounted AS (
+  SELECT s.product_id, c.list_price, count(*) AS discounted_sales, CAST(sum(s.revenue) AS DECIMAL(18,2)) AS discounted_revenue,
+         CAST(sum(s.quantity * (c.list_price - s.unit_price)) AS DECIMAL(18,2)) AS discount_value
+  FROM sales s JOIN catalog c ON s.product_id = c.product_id
+  WHERE s.unit_price < c.list_price AND s.quantity IS NOT NULL GROUP BY ALL)
+SELECT d.*, {half_up("discount_value * 100", "(discount_value + discounted_revenue)", 2)} AS discount_pct, p.price_position,
+       p.has_suspect_price, coalesce(p.price_position = 'BELOW_ALL' AND NOT p.has_suspect_price, false) AS needless
+FROM discounted d LEFT JOIN price_competitiveness p ON d.product_id = p.product_id""",
+    "related_products": """
+, baskets AS (SELECT DISTINCT customer_id, product_id FROM sales
+              WHERE product_registered AND customer_id IS NOT NULL AND product_id IS NOT NULL),
+buyers AS (SELECT product_id, count(*) AS n FROM baskets GROUP BY product_id),
+pairs AS (
+  SELECT a.product_id, b.product_id AS related_id, count(*) AS shared_buyers
+  FROM baskets a JOIN baskets b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id
+  GROUP BY ALL HAVING count(*) >= 5),
+scored AS (
+  SELECT p.*, shared_buyers / (a.n + b.n - shared_buyers) AS overlap
+  FROM pairs p JOIN buyers a ON p.product_id = a.product_id JOIN buyers b ON p.related_id = b.product_id)
+SELECT product_id, CAST(row_number() OVER w AS INTEGER) AS position, related_id, shared_buyers, overlap
+FROM scored WINDOW w AS (PARTITION BY product_id ORDER BY overlap DESC, shared_buyers DESC, related_id)
+QUALIFY row_number() OVER w <= 5""",
     "stream_sales_upsert": "SELECT * FROM sales",
     "stream_hourly_sales": """
 SELECT date_trunc('hour', sold_at) AS hour_start, channel, count(*) AS sale_count,
