@@ -109,6 +109,24 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["node"], pa.array(sets, pa.list_(pa.int32()))], names=["node", "shingles"])
 
 
+def _tagged_runs(lines: list[bytes]) -> np.ndarray:
+    """The distinct runs of each line, sorted, each below the number of its line."""
+    runs, begins = _runs(lines)
+    owner = np.repeat(np.arange(len(lines), dtype=np.uint64), np.diff(begins, append=len(runs)))
+    return np.unique(owner << np.uint64(32) | runs)
+
+
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs of lines whose sets share enough of their union."""
+    for whole in batches:
+        for at in range(0, len(whole), _LINES_AT_ONCE):
+            batch = whole.slice(at, _LINES_AT_ONCE)
+            left, right = (_tagged_runs(batch[side].to_pylist()) for side in ("line_a", "line_b"))
+            both = np.intersect1d(left, right, assume_unique=True)
+            n_left, n_right, common = (np.bincount((x >> np.uint64(32)).astype(np.int64), minlength=len(batch)) for x in (left, right, both))
+            yield batch.select(["a", "b"]).filter(pa.array(100 * common >= SHARED_PERCENT * (n_left + n_right - common)))
+
+
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(id, k1, k2, line_no, line, node): lines that hold a word, named by their lower-case text."""
     # named before the texts are split: Spark would otherwise hash the whole text again for each of its lines
@@ -139,7 +157,12 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def sets_of(wanted: DataFrame) -> DataFrame:
         return texts.join(wanted, "node", "left_semi").mapInArrow(_sets, "node long, shingles array<int>")
 
-    roots = similar_groups(reduce(DataFrame.union, met), sets_of, SHARED_PERCENT)
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        # a line takes a quarter of the room of its set, and less when compressed
+        lines_of_both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+        return lines_of_both.mapInArrow(_alike, "a long, b long")
+
+    roots = similar_groups(reduce(DataFrame.union, met), sets_of, SHARED_PERCENT, confirmed)
     members = (nodes.join(roots.toDF("no", "root"), "no", "left")
                .select("node", "first", "copies", F.coalesce("root", "no").alias("group")))
     groups = (members.groupBy("group").agg(F.min("first").alias("kept"), F.sum("copies").alias("lines"))

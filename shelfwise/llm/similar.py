@@ -52,16 +52,21 @@ def _linked(members: DataFrame, centres: DataFrame, percent: int) -> DataFrame:
             F.col("a.root").alias("root_a"), F.col("b.root").alias("root_b"))
 
 
-def similar_groups(keys: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+def similar_groups(keys: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int,
+                   confirmed: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """(node, root) of every item that shares a bucket; items of one group have one root.
 
     ``keys`` (key, node) names the buckets of each distinct item. ``sets_of`` gets the
-    items (node) that need a comparison and returns their sets (node, shingles).
+    items (node) that need a comparison and returns their sets (node, shingles). Where sets take far more
+    room than what they are made of, ``confirmed`` may choose the links among the pairs (a, b) of the first round,
+    in which nearly all items take part; sets are then made only for the items that later rounds compare.
     """
     # an item has the same turn in all its buckets, so buckets with the same items elect the same centre
     buckets = durable(crowded(keys).withColumn("turn", F.xxhash64("node")))
-    sets = durable(sets_of(buckets.select("node").distinct()))
-    labels = sets.select("node", F.col("node").alias("root"))
+    items = buckets.select("node").distinct()
+    sets = None if confirmed else durable(sets_of(items))
+    items = durable(items) if confirmed else sets
+    labels = items.select("node", F.col("node").alias("root"))
 
     def relabelled(links: DataFrame) -> DataFrame:
         moved = connected_components(links)
@@ -70,8 +75,8 @@ def similar_groups(keys: DataFrame, sets_of: Callable[[DataFrame], DataFrame], p
 
     first = buckets.groupBy("key").agg(F.min(F.struct("turn", "node")).alias("c")).select("key", F.col("c.node").alias("centre"))
     pairs = join_facts(buckets.select("key", "node"), first, "key").where("node <> centre")
-    labels = relabelled(_confirmed(
-        pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct(), sets, percent))
+    pairs = pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
+    labels = relabelled(confirmed(pairs) if confirmed else _confirmed(pairs, sets, percent))
     before, centres = 1, 8
     while True:
         members = buckets.where("n > 2").join(labels, "node")
@@ -85,10 +90,11 @@ def similar_groups(keys: DataFrame, sets_of: Callable[[DataFrame], DataFrame], p
 
         chosen = elected(centres).withColumn("chosen", F.lit(True))
         waiting = durable(members.join(elected(before), ["key", "node"], "left_anti")
-                          .join(chosen, ["key", "node"], "left").join(sets, "node")
+                          .join(chosen, ["key", "node"], "left")
+                          .join(sets_of(members.select("node").distinct()) if sets is None else sets, "node")
                           .select("key", "node", "root", F.coalesce("chosen", F.lit(False)).alias("chosen"), "shingles"))
         if waiting.isEmpty():
-            discard(waiting, members, sets, buckets)
+            discard(waiting, members, items, buckets)
             return labels
         labels = relabelled(_linked(waiting, waiting.where("chosen"), percent))
         discard(waiting, members)
