@@ -37,7 +37,7 @@ def durable(df: DataFrame) -> DataFrame:
     before = spark.conf.get(_CLEANUP, "false")
     spark.conf.set(_CLEANUP, "true")
     try:
-        df.write.parquet(path)
+        df.write.parquet(path, compression="zstd")  # texts take less room than with the default
     finally:
         spark.conf.set(_CLEANUP, before)
     place = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -162,7 +162,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         lines_of_both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
         return lines_of_both.mapInArrow(_alike, "a long, b long")
 
-    roots = similar_groups(reduce(DataFrame.union, met), sets_of, SHARED_PERCENT, confirmed)
+    roots = similar_groups(reduce(DataFrame.union, met), sets_of, SHARED_PERCENT, confirmed, met)
     members = (nodes.join(roots.toDF("no", "root"), "no", "left")
                .select("node", "first", "copies", F.coalesce("root", "no").alias("group")))
     groups = (members.groupBy("group").agg(F.min("first").alias("kept"), F.sum("copies").alias("lines"))

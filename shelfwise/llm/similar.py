@@ -11,7 +11,7 @@ members as centres, so no pair of a bucket that could join two groups is left ou
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,16 +53,18 @@ def _linked(members: DataFrame, centres: DataFrame, percent: int) -> DataFrame:
 
 
 def similar_groups(keys: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int,
-                   confirmed: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                   confirmed: Callable[[DataFrame], DataFrame] | None = None, spent: Sequence[DataFrame] = ()) -> DataFrame:
     """(node, root) of every item that shares a bucket; items of one group have one root.
 
     ``keys`` (key, node) names the buckets of each distinct item. ``sets_of`` gets the
     items (node) that need a comparison and returns their sets (node, shingles). Where sets take far more
     room than what they are made of, ``confirmed`` may choose the links among the pairs (a, b) of the first round,
     in which nearly all items take part; sets are then made only for the items that later rounds compare.
+    ``spent`` are stored rows that only ``keys`` reads; they are deleted as soon as the shared buckets are known.
     """
     # an item has the same turn in all its buckets, so buckets with the same items elect the same centre
     buckets = durable(crowded(keys).withColumn("turn", F.xxhash64("node")))
+    discard(*spent)
     items = buckets.select("node").distinct()
     sets = None if confirmed else durable(sets_of(items))
     items = durable(items) if confirmed else sets
