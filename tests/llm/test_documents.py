@@ -94,17 +94,37 @@ def test_one_document_of_each_group_stays(docs):
     assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 1, 5, 6, 7, 8, 9, 11, 12, 13]
 
 
-def test_repeated_passages_equal_a_full_count(docs, nothing):
-    texts = [words(t) for _, t, _ in ROWS]
+def without_repeated_windows(rows):
+    """What is left of each (id, text), counting every window of 35 words."""
+    texts = [words(t) for _, t in rows]
     windows = Counter(tuple(w[i:i + 35]) for w in texts for i in range(len(w) - 34))
     expected = Counter()
-    for (doc_id, _, _), w in zip(ROWS, texts):
+    for (doc_id, _), w in zip(rows, texts):
         cut = {j for i in range(len(w) - 34) if windows[tuple(w[i:i + 35])] > 1 for j in range(i, i + 35)}
         expected[doc_id, len(w), len(cut), " ".join(x for j, x in enumerate(w) if j not in cut)] += 1
-    assert Counter(map(tuple, cut_repeated_passages(docs).collect())) == expected
+    return expected
+
+
+def test_repeated_passages_equal_a_full_count(docs, nothing):
+    assert Counter(map(tuple, cut_repeated_passages(docs).collect())) == without_repeated_windows([r[:2] for r in ROWS])
     assert cut_repeated_passages(nothing).count() == 0
 
 
+def test_passages_that_part_and_meet_again_equal_a_full_count(spark):
+    """Made-up texts from a few blocks: paths branch, merge, follow themselves and end with a text."""
+    rng = random.Random(12)
+    blocks = [made_up(n, 200 + n) for n in (8, 17, 18, 20, 34, 35, 36, 50, 90, 400)] + ["ta " * 45, "ta te " * 25]
+    rows = []
+    for i in range(120):
+        parts = [rng.choice(blocks) if rng.random() < 0.6 else made_up(rng.randint(1, 60), 1000 + 9 * i + j) for j in range(rng.randint(1, 8))]
+        whole = " ".join(parts).split()
+        rows.append((i, " ".join(whole[rng.randint(0, 20):len(whole) - rng.randint(0, 20)])))
+    rows += [(500, blocks[-3] * 2), (501, f"{blocks[-3]} {blocks[-3]} {blocks[-3]}"), rows[3], (502, rows[4][1])]
+    expected = without_repeated_windows(rows)
+    assert sum(n > cut > 0 for _, n, cut, _ in expected) > 60
+    assert Counter(map(tuple, cut_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect())) == expected
+
+
 def test_shards_are_equal_and_whole(docs, nothing):
     shards = shuffled_shards(docs, 4).collect()
     slots = defaultdict(list)
