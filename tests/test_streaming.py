@@ -180,6 +180,28 @@ def test_hourly_restart_gives_the_same_hours(spark):
     assert results[0] == results[1] and len(results[0]) == 5
 
 
+def test_each_hour_is_appended_by_the_batch_that_closes_it(spark):
+    layout = hourly.HourlyLayout(tempfile.mkdtemp(), lateness_hours=48)
+    columns = ("sale_id string, sold_at timestamp, customer_id string, product_id string, channel string, "
+               "quantity bigint, unit_price double, ingested_at timestamp")
+
+    def sale(sale_id, sold, landed):
+        return (sale_id, sold, "C1", "P1", "store", 1, 2.0, landed)
+
+    batches = [[sale("A", t(1, 10), t(1, 11)), sale("B", t(1, 12), t(1, 13))],
+               [sale("C", t(1, 10, 30), t(3, 10, 20)), sale("D", t(3, 11), t(3, 11))],  # closes the hour of A and C
+               [sale("E", t(5, 9), t(5, 9))],                                           # closes the hour of B
+               [sale("F", t(5, 9, 5), t(5, 9, 30))]]                                    # closes nothing
+    for n in (0, 1, 1, 2, 3, 2):  # two batches are replayed
+        hourly.process_batch(spark, spark.createDataFrame(batches[n], columns), n, layout)
+    stored = spark.read.parquet(layout.path("output"))
+    assert {(r["batch_id"], r["hour_start"].day, r["hour_start"].hour, r["sale_count"]) for r in stored.collect()} == {
+        (1, 1, 10, 2), (2, 1, 12, 1)}
+    assert stored.count() == 2
+    hourly.emit_final_hours(spark, layout, hourly.FLUSH_BATCH, flush=True)
+    assert sum(r["sale_count"] for r in hourly.read_output(spark, layout).collect()) == 6
+
+
 def _landed_copy(spark, data_dir, folder, rows, as_folder):
     """The small sample's feeds in a new folder, with so many raw sales, in one file or a folder of files."""
     for name in ("raw_products", "raw_customers", "raw_competitor_prices", "raw_states"):
