@@ -159,6 +159,30 @@ def test_sources_reach_their_targets(spark, nothing):
     assert mix_sources(nothing, weight).count() == 0
 
 
+def test_targets_equal_sharing_the_excess_step_by_step(spark):
+    # made-up sources, some so small that they fill up at different steps
+    counts = {"a": 3, "b": 90, "c": 11, "d": 300, "e": 1, None: 25}
+    rows = [(100 * i + j, "word " * 4, source) for i, (source, n) in enumerate(counts.items()) for j in range(n)]
+    weights = dict(zip(counts, (5, 2, 1, 5, 2, 1)))
+    sizes = {source: 4 * n for source, n in counts.items()}
+    targets, left = {}, 1.5 * sum(sizes.values())
+    while True:
+        share = {s: left * weights[s] / sum(w for x, w in weights.items() if x not in targets) for s in sizes if s not in targets}
+        full = [s for s in share if share[s] > 2 * sizes[s]]
+        if not full:
+            targets |= share
+            break
+        targets |= {s: 2 * sizes[s] for s in full}
+        left -= sum(2 * sizes[s] for s in full)
+    place = F.pmod(F.col("rank") - 1, F.lit(3))
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"),
+                        F.when(place == 0, 5).when(place == 1, 2).otherwise(1)).collect()
+    assert len({t == 2 * sizes[s] for s, t in targets.items()}) == 2
+    assert {r.source: r.target for r in mixed} == pytest.approx(targets)
+    for source, target in targets.items():
+        assert abs(sum(r.taken for r in mixed if r.source == source) - target) <= 4
+
+
 def test_quality_rules(spark, docs, nothing):
     prose = "\n".join(f"{made_up(12, i)}." for i in range(8))
     menu = "\n".join(f"Home | About us | News | Contact {i} |" for i in range(12))
@@ -170,6 +194,25 @@ def test_quality_rules(spark, docs, nothing):
     assert apply_quality_rules(docs).count() == len(ROWS) and apply_quality_rules(nothing).count() == 0
 
 
+def test_quality_measures_equal_plain_counts(spark):
+    # made-up texts with few words, so that lines and windows repeat, and with odd blanks and symbols
+    rng = random.Random(21)
+    line = lambda: rng.choice([" ", "\t", "\u00a0 ", "  "]).join(rng.choice("so it is # été $5 <b> 𝒳y | \u2003 &".split(" ")) for _ in range(rng.randint(0, 6)))
+    texts = [None, "", "\n \n\t\n"] + [rng.choice(["\n", "\r\n"]).join(line() for _ in range(rng.randint(1, 40))) for _ in range(80)]
+    texts += [made_up(200, i, 30 + 10 * i) for i in range(12)]
+    expected = {}
+    for i, text in enumerate(texts):
+        w, lines = words(text), [x for x in (text or "").split("\n") if words(x)]
+        windows = Counter(zip(w, w[1:], w[2:]))
+        again = {j for k in range(len(w) - 2) if windows[tuple(w[k:k + 3])] > 1 for j in range(k, k + 3)}
+        expected[i] = (len(w), sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(again),
+                       len(w) < 50 or 100 * len(again) > 50 * len(w))
+    found = apply_quality_rules(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    assert {r.id: tuple(r[m] for m in measures) for r in found.collect()} == expected
+    assert {e[-1] for e in expected.values()} == {True, False}
+
+
 def test_boilerplate_is_more_than_one_common_word(spark):
     # made-up lines in four languages
     stay = ["She baked cookies for the whole street.", "Die Kinder essen gern Kekse und Cookies.", "Il a tous les droits."]
@@ -205,6 +248,29 @@ def test_leaks_between_aligned_windows_are_found(spark):
     assert [(r.first_word, round(r.similarity, 3)) for r in found] == [(11, 0.762)]
 
 
+def test_leaks_equal_a_comparison_of_all_windows(spark):
+    # made-up items, hidden with up to two changed words
+    rng = random.Random(31)
+    items = [made_up(rng.randint(15, 50), 700 + i) for i in range(12)]
+    texts = []
+    for i in range(90):
+        item = rng.choice(items)
+        changed = edited(item, *rng.sample(range(len(item.split())), rng.randint(0, 2)))
+        texts.append(f"{made_up(rng.randint(0, 40), 800 + i)} {changed} {made_up(rng.randint(0, 40), 900 + i)}")
+
+    def alike(a, b):
+        letters = lambda runs: sum(len("".join(run)) for run in runs)
+        return letters(a & b) / letters(a | b)
+
+    expected = {(i, j) for i, text in enumerate(texts) for j, item in enumerate(items)
+                if any(alike(shingles(" ".join(text.split()[k:k + len(item.split())])), shingles(item)) >= 0.75
+                       for k in range(len(text.split()) - len(item.split()) + 1))}
+    assert 30 < len(expected) < 85
+    found = benchmark_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                            spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r.id, r.item_id) for r in found.collect()} == expected
+
+
 def test_fuzzy_lines_keep_the_first_of_each_group(spark, nothing):
     line, other = made_up(60, 8), made_up(40, 9)
     docs = spark.createDataFrame([
