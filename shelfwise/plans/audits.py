@@ -57,8 +57,12 @@ def late_arrivals_by_day(raw_sales: DataFrame, settings: C.Settings = C.DEFAULT)
 
 
 def _varies(c: str) -> F.Column:
-    """More than one value across rows, NULL counted as a value."""
-    return (F.count_distinct(c) + F.max(F.col(c).isNull().cast("int"))) > 1
+    """More than one value across rows, NULL counted as a value.
+
+    The extremes tell this without counting distinct values, for which Spark would copy every row once per column.
+    """
+    low, some_null = F.min(c), F.max(F.col(c).isNull())
+    return F.coalesce((low != F.max(c)) | some_null, F.lit(False)) & low.isNotNull()
 
 
 def sales_corrections_report(raw_sales: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ and mart plans, and dashboard filters pushed into the Parquet scan."""
 import tempfile
 
 from shelfwise import jobs
-from shelfwise.plans import dashboards, marts, reports
+from shelfwise.plans import audits, dashboards, marts, reports
 from shelfwise.plans.model import Retail
 from shelfwise.sources.lake import MART, Lake
 
@@ -94,3 +94,13 @@ def test_best_products_are_found_without_ranking_all(spark, data_dir):
         assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_corrections_are_found_without_copying_rows_per_column(spark):
+    # made-up deliveries: a changed quantity, a customer that was missing at first, an exact repeat
+    rows = [("V1", "C1", "store", 1, 2.0, 1), ("V1", "C1", "store", 3, 2.0, 2), ("V2", None, "store", 1, 2.0, 1),
+            ("V2", "C2", "store", 1, 2.0, 2), ("V3", None, "store", 1, 2.0, 1), ("V3", None, "store", 1, 2.0, 2)]
+    raw = spark.createDataFrame(rows, "sale_id string, customer_id string, channel string, quantity long, unit_price double, ingested_at long")
+    report = audits.sales_corrections_report(raw)
+    assert [tuple(r) for r in report.collect()] == [("V1", 2, 2, 1, 2, True, False, False, False), ("V2", 2, 2, 1, 2, False, False, False, True)]
+    assert "Expand" not in plan_of(report)
