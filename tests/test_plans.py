@@ -3,6 +3,8 @@ and mart plans, and dashboard filters pushed into the Parquet scan."""
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from shelfwise import jobs
 from shelfwise.plans import audits, dashboards, marts, reports
 from shelfwise.plans.model import Retail
@@ -45,7 +47,6 @@ def test_period_filter_reaches_the_scan_of_the_published_detail(spark, data_dir)
 
 
 def test_wide_table_files_hold_disjoint_date_ranges(spark, data_dir):
-    from pyspark.sql import functions as F
 
     from shelfwise.sources.lake import clustered
     m = Retail(spark, f"{data_dir}/sf0.01")
@@ -104,3 +105,14 @@ def test_corrections_are_found_without_copying_rows_per_column(spark):
     report = audits.sales_corrections_report(raw)
     assert [tuple(r) for r in report.collect()] == [("V1", 2, 2, 1, 2, True, False, False, False), ("V2", 2, 2, 1, 2, False, False, False, True)]
     assert "Expand" not in plan_of(report)
+
+
+def test_the_layout_by_date_shuffles_no_derived_columns(spark, data_dir):
+    detail = Retail(spark, f"{data_dir}/sf0.001").sales_detail
+    laid_out = marts.laid_out_by_date(detail, 3)
+    plan = laid_out._jdf.queryExecution().optimizedPlan().toString()
+    shuffled = plan[plan.index("RepartitionByExpression"):].split("\n")[1]
+    assert "sold_at" in shuffled and not any(c in shuffled for c in ("weekday", "hour", "sale_date", "revenue"))
+    assert laid_out.exceptAll(detail).isEmpty() and detail.exceptAll(laid_out).isEmpty()
+    days = laid_out.groupBy(F.spark_partition_id()).agg(F.min("sale_date").alias("low"), F.max("sale_date").alias("high")).orderBy("low").collect()
+    assert len(days) == 3 and all(a.high <= b.low for a, b in zip(days, days[1:]))
