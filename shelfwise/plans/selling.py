@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from .. import config as C
 from ..functions.money import AMOUNT, fraction, ratio_half_up
+from ..operators.companions import closest_companions
+from ..operators.ranking import rank_global
 
 #: Days of one forecast, and of the history that it is learned from.
 FORECAST_DAYS, HISTORY_DAYS = 28, 168
@@ -81,30 +83,23 @@ def discount_cost_by_product(sales: DataFrame, catalog: DataFrame, pricing: Data
 def related_products(sales: DataFrame, min_shared: int = 5, most: int = 5) -> DataFrame:
     """The products most often bought by the same customers, by the share of common buyers.
 
-    Pairs of products grow with the square of a customer's basket, and a wholesale customer buys nearly everything. So the
-    ``min_shared - 1`` largest baskets form no pairs. No result is lost: a pair that counts has at least one more
-    buyer, who finds it, and how many of the large baskets hold both products is looked up afterwards.
+    Products are numbered in the order of their ids, so that ties go to the first id. A customer is reduced to the
+    set of products they bought, which is never larger than the catalog.
     """
     baskets = (sales.where("product_registered and customer_id is not null and product_id is not null")
                .select("customer_id", "product_id").distinct().checkpoint())
-    largest = (baskets.groupBy("customer_id").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "customer_id")
-               .limit(min_shared - 1).select("customer_id", F.lit(True).alias("large")))
-    marked = baskets.join(F.broadcast(largest), "customer_id", "left")
-    products = marked.groupBy("product_id").agg(
-        F.count("*").alias("buyers"), F.collect_set(F.when(F.col("large"), F.col("customer_id"))).alias("large_buyers"))
-    products = products.where(F.col("buyers") >= min_shared)
-    small = marked.where("large is null").select("customer_id", "product_id")
-    pairs = (small.withColumnRenamed("product_id", "a").join(small.withColumnRenamed("product_id", "b"), "customer_id")
-             .where("a < b").groupBy("a", "b").agg(F.count("*").alias("found")))
-    shared = F.col("found") + F.size(F.array_intersect("large_a", "large_b"))
-    counted = (pairs.join(products.toDF("a", "buyers_a", "large_a"), "a").join(products.toDF("b", "buyers_b", "large_b"), "b")
-               .withColumn("shared_buyers", shared).where(F.col("shared_buyers") >= min_shared)
-               .withColumn("either", F.col("buyers_a") + F.col("buyers_b") - F.col("shared_buyers")))
-    both_ways = F.inline(F.array(*[F.struct(F.col(x).alias("product_id"), F.col(y).alias("related_id")) for x, y in ("ab", "ba")]))
+    bought = baskets.groupBy("product_id").agg(F.count("*").alias("buyers")).where(F.col("buyers") >= min_shared)
+    products = rank_global(bought, [F.col("product_id")], "no").withColumn("no", F.col("no") - 1).checkpoint()
+    held = (baskets.join(products.select("product_id", "no"), "product_id")
+            .groupBy("customer_id").agg(F.collect_list("no").alias("items")))
+    purchases = products.agg(F.coalesce(F.sum("buyers"), F.lit(0))).first()[0]
     # two times nine digits of the quotient tell any two fractions of fewer than a billion buyers apart
-    digits = F.expr("shared_buyers * 1000000000 div either"), F.expr("shared_buyers * 1000000000 % either * 1000000000 div either")
-    best = Window.partitionBy("product_id").orderBy(*[F.desc(d) for d in ("digits", "more_digits", "shared_buyers")], "related_id")
-    return (counted.select("shared_buyers", "either", digits[0].alias("digits"), digits[1].alias("more_digits"), both_ways)
+    digits = F.expr("shared * 1000000000 div either"), F.expr("shared * 1000000000 % either * 1000000000 div either")
+    best = Window.partitionBy("item").orderBy(*[F.desc(d) for d in ("digits", "more_digits", "shared")], "other")
+    names = products.select("no", "product_id")
+    return (closest_companions(held, purchases, min_shared, most)
+            .withColumns({"digits": digits[0], "more_digits": digits[1]})
             .withColumn("position", F.row_number().over(best)).where(F.col("position") <= most)
-            .select("product_id", "position", "related_id", "shared_buyers",
-                    fraction(F.col("shared_buyers"), F.col("either")).alias("overlap")))
+            .join(names.toDF("item", "product_id"), "item").join(names.toDF("other", "related_id"), "other")
+            .select("product_id", "position", "related_id", F.col("shared").alias("shared_buyers"),
+                    fraction(F.col("shared"), F.col("either")).alias("overlap")))

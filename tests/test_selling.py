@@ -1,12 +1,14 @@
 """Worklists and the sales history on small made-up sales."""
 
 import datetime as dt
+import random
 from collections import Counter
 from itertools import combinations
 
 from pyspark.sql import functions as F
 
 from shelfwise import jobs
+from shelfwise.operators import companions
 from shelfwise.plans.cleanse import catalog_base, clean_sales
 from shelfwise.plans.history import known_at, sales_history
 from shelfwise.plans.selling import demand_forecast, lapsing_customers, related_products
@@ -62,6 +64,32 @@ def test_related_products_count_the_largest_baskets(spark):
     assert {tuple(r) for r in found} == expected and ("a", 1, "b", 5, 5 / 12) in expected
 
 
+def test_related_products_of_customers_who_buy_the_whole_catalog(spark):
+    # 12 such customers hold 200 million pairs of products; all pairs tie, so the first ids win
+    sales = (spark.range(12).select(F.concat(F.lit("c"), "id").alias("customer_id"))
+             .join(spark.range(6000).select(F.format_string("p%04d", "id").alias("product_id"))).withColumn("product_registered", F.lit(True)))
+    found = related_products(sales).groupBy("product_id").agg(F.sort_array(F.collect_list(F.struct("position", "related_id", "shared_buyers"))).alias("best")).collect()
+    first = [f"p{i:04d}" for i in range(6)]
+    assert len(found) == 6000
+    assert all([tuple(b) for b in r.best] == [(i, p, 12) for i, p in enumerate([p for p in first if p != r.product_id][:5], 1)] for r in found)
+
+
+def test_companions_equal_a_comparison_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(companions, "HOLDINGS_AT_ONCE", 150)  # more groups than the cores ask for
+    draw = random.Random(3)
+    owners = [sorted({int(60 * draw.random() ** 2) for _ in range(draw.choice([0, 1, 5, 30]))}) for _ in range(150)]
+    n = sum(map(len, owners))
+    rows = companions.closest_companions(spark.createDataFrame([(o,) for o in owners], "items array<int>"), n, 3, 4).collect()
+    held = Counter(i for o in owners for i in o)
+    shared = Counter(pair for o in owners for a, b in combinations(o, 2) for pair in ((a, b), (b, a)))
+    for item in held:
+        def best(pairs):
+            return sorted(pairs, key=lambda p: (-p[1] / p[2], -p[1], p[0]))[:4]
+        expected = best([(b, k, held[a] + held[b] - k) for (a, b), k in shared.items() if a == item and k >= 3])
+        assert best([(r.other, r.shared, r.either) for r in rows if r.item == item]) == expected
+    assert len(rows) > 100
+
+
 def test_history_by_hand(spark):
     # made-up deliveries of one sale: a repeat, a correction, and a return to the first content
     rows = [("V1", 1, 5), ("V1", 2, 5), ("V1", 3, 6), ("V1", 4, 5), ("V1", 4, 5), (None, 2, None), (None, 3, None)]
