@@ -111,41 +111,47 @@ def check_report(tables: Mapping[str, DataFrame], comments: DataFrame,
                  settings: C.Settings = C.DEFAULT) -> DataFrame:
     """The 22 table checks as (check_name, problems, status).
 
-    Every table is read by a single aggregate that computes all of its
-    figures; the one-row results are combined and unfolded into one row per
-    check, so the suite is one Spark job.
+    Every table is read by one aggregate for all of its figures but the number of
+    distinct keys: counted along with them, each key would carry all other figures
+    through the shuffle. The one-row results are combined and unfolded into one row
+    per check, so the suite is one Spark job.
     """
     sales, products = tables["sales"], tables["products"]
     segments, detail = tables["customer_segments"], tables["sales_detail"]
     unregistered = ~F.col("product_registered")
 
-    def key_figures(t: str) -> list[F.Column]:
+    def rows_of(t: str) -> F.Column:
+        return F.count("*").alias(f"{t}_rows")
+
+    def keys_of(t: str) -> DataFrame:
         key = KEYS[t][0]
-        return [F.count("*").alias(f"{t}_rows"), F.count_distinct(key).alias(f"{t}_keys")]
+        return tables[t].select(key).distinct().agg(F.count(key).alias(f"{t}_keys"))
 
+    with_one_key = ("sales", "products", "customers", "customer_segments", "sales_detail",
+                    "price_competitiveness", "quality_scorecard")
     figures = [
-        sales.agg(*key_figures("sales"),
+        sales.agg(rows_of("sales"),
                   F.min("sale_date").alias("min_date"), F.max("sale_date").alias("max_date"),
                   F.count_if(~F.col("revenue").eqNullSafe(
                       (F.col("quantity") * F.col("unit_price")).cast(AMOUNT))).alias("formula"),
                   F.avg(unregistered.cast("double")).alias("unregistered_rate"),
                   F.sum("revenue").cast(AMOUNT).alias("sales_revenue"),
                   F.sum(F.when(unregistered, F.col("revenue"))).cast(AMOUNT).alias("flagged_revenue")),
-        products.agg(*key_figures("products"),
+        products.agg(rows_of("products"),
                      F.avg(F.col("brand_mismatch").cast("double")).alias("mismatch_rate")),
-        tables["customers"].agg(*key_figures("customers")),
-        segments.agg(*key_figures("customer_segments"),
+        tables["customers"].agg(rows_of("customers")),
+        segments.agg(rows_of("customer_segments"),
                      F.sum("revenue").cast(AMOUNT).alias("customer_segments_revenue"),
                      F.count_if(F.col("segment").isNull() | ~F.col("segment").isin(list(C.SEGMENT_ORDER)))
                      .alias("bad_segments"),
                      F.count_if((F.col("segment") == C.VIP) & (F.col("revenue") < F.lit(settings.vip)))
                      .alias("vip_below")),
-        detail.agg(*key_figures("sales_detail"),
+        detail.agg(rows_of("sales_detail"),
                    F.sum("revenue").cast(AMOUNT).alias("sales_detail_revenue"),
                    F.count_if(F.col("segment").isNull() | F.col("region").isNull()).alias("detail_nulls")),
-        tables["price_competitiveness"].agg(*key_figures("price_competitiveness")),
+        tables["price_competitiveness"].agg(rows_of("price_competitiveness")),
         tables["quality_scorecard"].agg(
-            *key_figures("quality_scorecard"),
+            rows_of("quality_scorecard"),
             F.max(F.when(F.col("rule") == "unregistered_product_sale", F.col("affected_revenue")))
             .cast(AMOUNT).alias("card_revenue")),
         key_problems(tables["competitor_prices"], KEYS["competitor_prices"])
@@ -153,6 +159,7 @@ def check_report(tables: Mapping[str, DataFrame], comments: DataFrame,
         tables["sales_by_time"].agg(F.sum("revenue").cast(AMOUNT).alias("sales_by_time_revenue")),
         tables["sales_by_product"].agg(F.sum("revenue").cast(AMOUNT).alias("sales_by_product_revenue")),
         undocumented_columns(comments).agg(F.count("*").alias("undocumented")),
+        *[keys_of(t) for t in with_one_key],
     ]
     combined = side_by_side(figures)
 
@@ -169,8 +176,7 @@ def check_report(tables: Mapping[str, DataFrame], comments: DataFrame,
         ("period", flag((F.col("min_date") == F.lit(settings.period_start))
                         & (F.col("max_date") == F.lit(settings.period_end)))),
     ]
-    for t in ("sales", "products", "customers", "customer_segments", "sales_detail",
-              "price_competitiveness", "quality_scorecard"):
+    for t in with_one_key:
         checks.append((f"unique_{t}", F.col(f"{t}_rows") - F.col(f"{t}_keys")))
     checks += [
         ("unique_competitor_prices", F.col("quote_key_problems")),

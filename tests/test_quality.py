@@ -30,6 +30,13 @@ def test_report_has_22_checks_and_only_the_customer_gaps_fail(spark, tables):
     assert sorted(n for n, (_, s) in got.items() if s == "FAIL") == ["detail_not_null", "revenue_customer_segments"]
 
 
+def test_distinct_keys_are_counted_without_the_other_figures(spark, tables, capsys):
+    # count(distinct) beside other aggregates would shuffle all of them with every key
+    comments = quality.comments_from_schema({n: tables[n] for n in quality.MART_TABLES})
+    quality.check_report({n: spark.createDataFrame([], df.schema) for n, df in tables.items()}, comments).explain(True)
+    assert "count(distinct" not in capsys.readouterr().out.lower()
+
+
 def _dup(df):
     return df.unionByName(df.limit(1))
 
