@@ -10,6 +10,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.llm import similar
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.decontamination import benchmark_leaks, without_leaks
 from shelfwise.llm.fuzzy_lines import _SKETCH_RADIUS, drop_repeated_lines, repeated_lines, signatures
@@ -88,6 +89,25 @@ def test_near_duplicates_equal_all_pairs(docs, nothing):
     assert near_duplicates(nothing).count() == 0
 
 
+def test_later_comparisons_store_the_sets_of_a_few_buckets_at_a_time(spark, monkeypatch):
+    # every third item is alike, and all items share all eight buckets
+    sets = spark.createDataFrame([(i, [100 * (i % 3) + j for j in range(20)]) for i in range(21)], "node long, shingles array<int>")
+    keys = spark.range(8).toDF("key").crossJoin(sets.select("node"))
+    stored, durable = [], similar.durable
+
+    def counted(rows):
+        rows = durable(rows)
+        if {"key", "shingles"} <= set(rows.columns):
+            stored.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(similar, "durable", counted)
+    monkeypatch.setattr(similar, "_LEAST_ROWS", 40, raising=False)
+    groups = similar.similar_groups(keys, lambda wanted: sets.join(wanted, "node", "left_semi"), 75)
+    assert {tuple(r) for r in groups.collect()} == {(i, i % 3) for i in range(21)}
+    assert 0 < max(stored) <= 8 * 21 / 2
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = keep_one_of_each_group(docs)
     assert kept.columns == docs.columns
