@@ -116,3 +116,43 @@ def test_the_layout_by_date_shuffles_no_derived_columns(spark, data_dir):
     assert laid_out.exceptAll(detail).isEmpty() and detail.exceptAll(laid_out).isEmpty()
     days = laid_out.groupBy(F.spark_partition_id()).agg(F.min("sale_date").alias("low"), F.max("sale_date").alias("high")).orderBy("low").collect()
     assert len(days) == 3 and all(a.high <= b.low for a, b in zip(days, days[1:]))
+
+
+def test_the_layout_by_date_shuffles_no_texts_of_a_small_catalog(spark, data_dir):
+    m = Retail(spark, f"{data_dir}/sf0.001")
+    products = m.products.localCheckpoint()
+    laid_out = marts.sales_detail_by_date(m.sales, products, m.customer_profiles, 3)
+    plan = laid_out._jdf.queryExecution().optimizedPlan().toString()
+    shuffled = plan[plan.index("RepartitionByExpression"):].split("\n")[1]
+    assert "customer_name" in shuffled and not any(c in shuffled for c in ("product_name", "category", "brand", "price_band"))
+    detail = m.sales_detail
+    assert laid_out.exceptAll(detail).isEmpty() and detail.exceptAll(laid_out).isEmpty()
+    rows = laid_out.select(F.spark_partition_id().alias("part"), "sale_date", "sale_id").collect()
+    parts = [[(r.sale_date, r.sale_id) for r in rows if r.part == n] for n in range(3)]
+    assert all(parts) and parts[0] + parts[1] + parts[2] == sorted(r[1:] for r in rows)
+
+
+def test_a_catalog_too_large_to_send_is_looked_up_before_the_layout(spark, data_dir):
+    m = Retail(spark, f"{data_dir}/sf0.001")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        laid_out = marts.sales_detail_by_date(m.sales, m.products, m.customer_profiles, 3)
+        assert "Join" not in plan_of(laid_out).split("REPARTITION_BY_NUM")[0]
+        assert laid_out.exceptAll(m.sales_detail).isEmpty() and laid_out.count() == m.sales.count()
+    finally:
+        spark.conf.set(limit, before)
+
+
+def test_customers_of_a_slot_are_counted_without_its_totals(spark):
+    # made-up sales: a repeated customer, a missing one, a slot without a channel
+    rows = [("2025-01-01", 9, "store", "C1", 1, 2.0), ("2025-01-01", 9, "store", "C1", 2, 3.0), ("2025-01-01", 9, "store", "C2", 3, 4.0),
+            ("2025-01-01", 9, None, None, None, 5.0), ("2025-01-01", 9, None, "C1", None, None)]
+    sales = spark.createDataFrame(rows, "day string, hour int, channel string, customer_id string, quantity long, price double")
+    sales = sales.select(F.to_date("day").alias("sale_date"), "*", F.col("price").cast("decimal(18,2)").alias("revenue"))
+    slots = marts.sales_by_time(sales)
+    found = {r.channel: (r.sale_count, r.units, r.revenue and float(r.revenue), r.unique_customers) for r in slots.collect()}
+    assert found == {"store": (3, 6, 9.0, 2), None: (2, None, 5.0, 1)}
+    by_customer = [line for line in plan_of(slots).split("\n") if "Aggregate(keys=" in line and "customer_id" in line.split("]")[0]]
+    assert by_customer and all("functions=[]" in line for line in by_customer)
