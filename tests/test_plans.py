@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from shelfwise import jobs
+from shelfwise.operators.dedupe import dedupe_by_key, desc
 from shelfwise.plans import audits, dashboards, marts, reports
 from shelfwise.plans.model import Retail
 from shelfwise.sources.lake import MART, Lake
@@ -156,3 +157,11 @@ def test_customers_of_a_slot_are_counted_without_its_totals(spark):
     assert found == {"store": (3, 6, 9.0, 2), None: (2, None, 5.0, 1)}
     by_customer = [line for line in plan_of(slots).split("\n") if "Aggregate(keys=" in line and "customer_id" in line.split("]")[0]]
     assert by_customer and all("functions=[]" in line for line in by_customer)
+
+
+def test_a_survivor_carries_its_landing_time_once(spark):
+    rows = [("V1", "old", 1), ("V1", "new", 2), ("V2", "undated", None)]
+    landed = spark.createDataFrame(rows, "id string, name string, second long").select("id", "name", F.timestamp_seconds("second").alias("landed"))
+    kept = dedupe_by_key(landed, ["id"], [desc("landed")])
+    assert sorted(kept.select("id", "name", F.unix_seconds("landed")).collect()) == [("V1", "new", 2), ("V2", "undated", None)]
+    assert "landed, landed#" not in kept._jdf.queryExecution().optimizedPlan().toString()
